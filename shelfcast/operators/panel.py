@@ -225,15 +225,21 @@ def expand_days(rules: DataFrame, lo: dt.date | None = None, hi: dt.date | None
     return r.withColumn("date", F.explode(F.sequence(s, e)))
 
 
-def campaign_days(rules: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None
-                  ) -> DataFrame:
-    """Days covered by campaign rules, with the first campaign type and its code."""
+def campaign_days(rules: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None,
+                  type_source: DataFrame | None = None) -> DataFrame:
+    """Days covered by campaign rules, with the first campaign type and its code.
+
+    The code is the 0-based rank of the type among the distinct non-null types
+    of ``type_source`` (the raw promotion table; the rules themselves if absent).
+    """
     camp = rules.where(F.col("campaign_type_en").isNotNull())
     days = expand_days(camp, lo, hi)
     per_key = days.groupBy(*KEY).agg(
         F.count_distinct("promo_id").alias("n_campaigns"),
         F.min("campaign_type_en").alias("campaign_type_en"))
-    codes = (camp.select("campaign_type_en").distinct()
+    src = camp if type_source is None else type_source
+    codes = (src.where(F.col("campaign_type_en").isNotNull())
+             .select("campaign_type_en").distinct()
              .select("campaign_type_en",
                      (F.dense_rank().over(_global_order("campaign_type_en")) - 1)
                      .cast("int").alias("campaign_code")))

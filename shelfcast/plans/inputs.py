@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.config import RunConfig
 from shelfcast.operators import panel as P
@@ -44,6 +43,9 @@ class RunInputs:
     def rules(self) -> DataFrame:
         return I.promo_rules(self.raw("promo_plan"))
 
+    def campaigns(self, lo=None, hi=None) -> DataFrame:
+        return P.campaign_days(self.rules, lo, hi, type_source=self.raw("promo_plan"))
+
     def window_sales(self) -> DataFrame:
         return P.in_dates(self.sales, self.cfg.history_start, self.cfg.run_date)
 
@@ -71,6 +73,3 @@ class RunInputs:
     @cached_property
     def calendar(self) -> DataFrame:
         return P.calendar_features(self.spark, self.raw("holiday_calendar"))
-
-    def with_store(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) for c in df.columns])

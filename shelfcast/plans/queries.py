@@ -85,7 +85,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_days(spark: SparkSession, root: str) -> DataFrame:
-    return P.campaign_days(_inputs(spark, root).rules)
+    return _inputs(spark, root).campaigns()
 
 
 def price_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +108,28 @@ def dense_series(spark: SparkSession, root: str) -> DataFrame:
 def select_items(spark: SparkSession, root: str) -> DataFrame:
     return P.select_items(_inputs(spark, root).panel, "all").select(
         "date", "storeid", "goodsid", "sale_qty", "price")
+
+
+# ---- baseline forecast -----------------------------------------------------
+
+def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.baseline import weekday_mean_forecast as wmf
+    r = _inputs(spark, root)
+    return wmf(r.sales, r.goods_names, DEFAULT)
+
+
+def horizon_schedule(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.baseline import horizon_schedule as hs
+    return hs(weekday_mean_forecast(spark, root), DEFAULT)
+
+
+def forecast_error_report(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.baseline import forecast_error_report as fer
+    r = _inputs(spark, root)
+    return fer(r.sales, weekday_mean_forecast(spark, root), r.goods_names, DEFAULT)
+
+
+def baseline_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.baseline import backtest_metrics
+    r = _inputs(spark, root)
+    return backtest_metrics(r.sales, weekday_mean_forecast(spark, root), r.goods, DEFAULT)

@@ -216,7 +216,8 @@ def late_arrival_audit(sale: DataFrame) -> DataFrame:
     normal next-night load has delay 0.  Corrections are rows beyond the first
     load of their key (store id canonicalised; a null goodsid is its own key).
     """
-    delay = F.datediff(F.to_date("updated_at"), F.col("date")) - 1
+    utc_day = F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)).cast("int")
+    delay = utc_day - F.unix_date("date") - 1
     per_key = (sale.select("date", canon_store("storeid").alias("storeid"), "goodsid",
                            delay.alias("delay"))
                .groupBy(*KEY)
