@@ -133,3 +133,129 @@ def baseline_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.baseline import backtest_metrics
     r = _inputs(spark, root)
     return backtest_metrics(r.sales, weekday_mean_forecast(spark, root), r.goods, DEFAULT)
+
+
+# ---- profiles and business columns ------------------------------------------
+
+def conditional_profile(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import conditional_profile as cp
+    r = _inputs(spark, root)
+    return cp(r.panel, r.conditions)
+
+
+def stock_profile(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import stock_profile as sp
+    return sp(_inputs(spark, root).panel)
+
+
+def series_profile(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import series_profile as sp
+    return sp(_inputs(spark, root).panel)
+
+
+def hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import hierarchy_rollup as hr
+    r = _inputs(spark, root)
+    return hr(r.panel, r.goods)
+
+
+def unit_scale(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import unit_scale as us
+    return us(_inputs(spark, root).panel)
+
+
+def coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import coverage_check as cc
+    r = _inputs(spark, root)
+    return cc(r.panel, r.raw("purchase_plan"), DEFAULT)
+
+
+def peak_forecast_aqi(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import peak_forecast_aqi as pf
+    r = _inputs(spark, root)
+    return pf(r.raw("condition_forecast"), r.raw("store_master"), DEFAULT)
+
+
+def aqi_level_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import aqi_level_forecast as af
+    return af(_inputs(spark, root).raw("condition_forecast"), DEFAULT)
+
+
+def business_flags(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import business_flags as bf
+    r = _inputs(spark, root)
+    return bf(r.panel, r.goods)
+
+
+def comfort_index(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import comfort
+    return comfort(_inputs(spark, root).conditions)
+
+
+def log_target(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.profiles import log_target_check
+    return log_target_check(_inputs(spark, root).sales)
+
+
+# ---- lags and window features -----------------------------------------------
+
+def segment_lags(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import segment_lags as sl
+    return sl(_inputs(spark, root).panel, DEFAULT)
+
+
+def store_condition_lags(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import store_condition_lags as scl
+    return scl(_inputs(spark, root).conditions)
+
+
+def _bank(spark: SparkSession, root: str):
+    from shelfcast.operators.windows import sales_bank
+    r = _inputs(spark, root)
+    return sales_bank(r.sales, r.rules, DEFAULT, promo_type_source=r.raw("promo_plan"))
+
+
+def rolling_stats(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import rolling_stats as rs
+    return rs(_bank(spark, root)).drop("decayed_sum")
+
+
+def decayed_sum(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import rolling_stats as rs
+    return rs(_bank(spark, root)).select("storeid", "goodsid", "anchor", "window", "shift",
+                                         "decayed_sum")
+
+
+def promo_split_stats(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import promo_split_stats as ps
+    return ps(_bank(spark, root))
+
+
+def activity_recency(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import activity_recency as ar
+    return ar(_bank(spark, root))
+
+
+def covariate_sums(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import covariate_sums as cs
+    return cs(_bank(spark, root))
+
+
+def upcoming_activity(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import upcoming_activity as ua
+    return ua(_bank(spark, root))
+
+
+def weekday_means(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import weekday_means as wm
+    return wm(_bank(spark, root))
+
+
+def offsets_and_labels(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import offsets_and_labels as ol
+    return ol(_bank(spark, root))
+
+
+def promotion_curve(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.windows import promotion_curve as pc
+    return pc(_inputs(spark, root).rules)
