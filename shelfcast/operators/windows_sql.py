@@ -103,19 +103,27 @@ SELECT storeid, goodsid, anchor, CAST(-age AS INTEGER) AS "offset",
        CASE WHEN -age >= 0 THEN y END AS label
 FROM aged WHERE -age BETWEEN -3 AND 2"""
 
-SEGMENT_LAGS = f"""WITH {PANEL_CTE},
-spine AS (SELECT date, seg, row_number() OVER (PARTITION BY seg ORDER BY date) AS idx
-          FROM (SELECT DISTINCT date,
-                       CASE WHEN isodow(date) >= 6 THEN 'weekend' ELSE 'workday' END AS seg
-                FROM panel)),
-p AS (SELECT panel.*, spine.seg, spine.idx FROM panel JOIN spine ON spine.date = panel.date)
-SELECT p.date, p.storeid, p.goodsid, p.seg AS segment, CAST(l.k AS INTEGER) AS lag,
-       coalesce(q.sale_qty, 0.0) AS sale_qty, coalesce(q.price, 0.0) AS price,
-       coalesce(q.cost, 0.0) AS cost
-FROM p CROSS JOIN range(7) l(k)
-LEFT JOIN p q ON q.storeid = p.storeid AND q.goodsid = p.goodsid AND q.seg = p.seg
-             AND q.idx = p.idx - l.k - 1
-WHERE p.idx > 7"""
+def segment_lags_cte(source: str, name: str = "seg_lags") -> str:
+    """CTEs numbering the segment spine of ``source`` and its long-form lags."""
+    return f"""{name}_spine AS (
+  SELECT date, seg, row_number() OVER (PARTITION BY seg ORDER BY date) AS idx
+  FROM (SELECT DISTINCT date,
+               CASE WHEN isodow(date) >= 6 THEN 'weekend' ELSE 'workday' END AS seg
+        FROM {source})),
+{name}_rows AS (SELECT s.*, sp.seg, sp.idx FROM {source} s
+                JOIN {name}_spine sp ON sp.date = s.date),
+{name} AS (
+  SELECT p.date, p.storeid, p.goodsid, p.seg AS segment, CAST(l.k AS INTEGER) AS lag,
+         coalesce(q.sale_qty, 0.0) AS sale_qty, coalesce(q.price, 0.0) AS price,
+         coalesce(q.cost, 0.0) AS cost
+  FROM {name}_rows p CROSS JOIN range(7) l(k)
+  LEFT JOIN {name}_rows q ON q.storeid = p.storeid AND q.goodsid = p.goodsid
+                         AND q.seg = p.seg AND q.idx = p.idx - l.k - 1
+  WHERE p.idx > 7)"""
+
+
+SEGMENT_LAGS = f"""WITH {PANEL_CTE}, {segment_lags_cte("panel")}
+SELECT date, storeid, goodsid, segment, lag, sale_qty, price, cost FROM seg_lags"""
 
 STORE_CONDITION_LAGS = f"""WITH {CONDITIONS_CTE}
 SELECT c.storeid, c.date, CAST(l.k AS INTEGER) AS lag, coalesce(q.tem, 0.0) AS tem,

@@ -259,3 +259,120 @@ def offsets_and_labels(spark: SparkSession, root: str) -> DataFrame:
 def promotion_curve(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.windows import promotion_curve as pc
     return pc(_inputs(spark, root).rules)
+
+
+# ---- gaps, imputation and similar days ----------------------------------------
+
+def _gaps(r: RunInputs) -> DataFrame:
+    from shelfcast.operators.gaps import find_gaps as fg
+    return fg(r.panel, r.prices, r.rules, r.cfg)
+
+
+def find_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return _gaps(_inputs(spark, root))
+
+
+def classify_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import classify_gaps as cg
+    return cg(P.dense_series(_inputs(spark, root).sales, DEFAULT))
+
+
+def gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import gap_summary as gs
+    return gs(P.dense_series(_inputs(spark, root).sales, DEFAULT))
+
+
+def impute_sales(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import impute_sales as isales
+    r = _inputs(spark, root)
+    return isales(r.panel, _gaps(r))
+
+
+def impute_future_price(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import impute_future_price as ifp
+    r = _inputs(spark, root)
+    grid = P.future_price_grid(r.prices, r.raw("purchase_plan"), r.rules, DEFAULT)
+    return ifp(grid, r.panel)
+
+
+def refresh_lags(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import impute_sales as isales
+    from shelfcast.operators.gaps import refresh_lags as rl
+    r = _inputs(spark, root)
+    return rl(isales(r.panel, _gaps(r)), r.panel, DEFAULT)
+
+
+def sale_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import keyed_upsert
+    raw = _inputs(spark, root).raw("sale_daily")
+    cut = F.lit(UPSERT_CUTOFF)
+    existing = I.sale_ingest(raw.where(F.col("updated_at") < cut)).clean
+    batch = I.sale_ingest(raw.where(F.col("updated_at") >= cut)).clean
+    return keyed_upsert(existing, batch, I.KEY)
+
+
+LOST_DAY = (DEFAULT.day(-7), DEFAULT.day(-7 - 364))
+
+
+def patch_lost_day(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.gaps import patch_lost_day as pld
+    return pld(_inputs(spark, root).prices, [LOST_DAY])
+
+
+def _knn_sides(r: RunInputs):
+    """Query and candidate vectors: the seven sales lags of each kept key."""
+    from shelfcast.operators.windows import segment_lags_wide
+    wide = segment_lags_wide(r.panel, r.cfg, ("sale_qty",))
+    n = min(r.cfg.workday_lags, r.cfg.weekend_lags)
+    vec = wide.select(*I.KEY, "segment", "sale_qty", "price",
+                      F.array(*[F.col(f"sale_qty_lag{k}") for k in range(n)]).alias("v"))
+    gaps = _gaps(r).where((F.col("measure") == "sale_qty") & (F.col("period") == "past"))
+    queries = vec.join(gaps.select(*I.KEY), I.KEY, "left_semi").select(*I.KEY, "segment", "v")
+    cands = vec.where(F.col("sale_qty") > 0)
+    return queries, cands
+
+
+def similar_day_knn(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.similarity import knn_join
+    r = _inputs(spark, root)
+    q, c = _knn_sides(r)
+    nn = knn_join(q, c.select(*I.KEY, "segment", "v"), I.KEY, I.KEY, k=10)
+    vals = c.select(*[F.col(x).alias(f"n_{x}") for x in I.KEY],
+                    F.col("sale_qty").alias("neighbour_sale_qty"),
+                    F.col("price").alias("neighbour_price"))
+    return nn.join(vals, [f"n_{x}" for x in I.KEY], "left").select(
+        *I.KEY, "rank", "n_date", "n_storeid", "n_goodsid", "distance", "neighbour_sale_qty",
+        "neighbour_price")
+
+
+def radius_join(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.similarity import radius_join as rj
+    r = _inputs(spark, root)
+    q, c = _knn_sides(r)
+    return rj(q, c.select(*I.KEY, "segment", "v"), I.KEY, I.KEY, radius=1.0)
+
+
+def clustered_knn(spark: SparkSession, root: str, nprobe: int = 8) -> DataFrame:
+    from shelfcast.operators.similarity import clustered_knn as ck
+    r = _inputs(spark, root)
+    q, c = _knn_sides(r)
+    return ck(q, c.select(*I.KEY, "segment", "v"), I.KEY, I.KEY, k=10, n_clusters=64,
+              nprobe=nprobe, seed=DEFAULT.seed)
+
+
+def neighbour_recall(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.similarity import neighbour_recall as nr
+    exact = similar_day_knn(spark, root)
+    approx = clustered_knn(spark, root, nprobe=1)
+    return nr(exact, approx, I.KEY, I.KEY)
+
+
+def series_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.similarity import series_kmeans as sk
+    from shelfcast.operators.similarity import weekday_profiles
+    return sk(weekday_profiles(_inputs(spark, root).sales, DEFAULT), k=8, seed=DEFAULT.seed)
+
+
+def vector_normalize_pca(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.similarity import normalize_pca, weekday_profiles
+    return normalize_pca(weekday_profiles(_inputs(spark, root).sales, DEFAULT), 3)
