@@ -376,3 +376,45 @@ def series_kmeans(spark: SparkSession, root: str) -> DataFrame:
 def vector_normalize_pca(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.similarity import normalize_pca, weekday_profiles
     return normalize_pca(weekday_profiles(_inputs(spark, root).sales, DEFAULT), 3)
+
+
+# ---- encoding and report formatting -----------------------------------------
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import time_split as ts
+    return ts(_inputs(spark, root).panel, DEFAULT)
+
+
+def label_encode(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import label_encode as le
+    return le(_inputs(spark, root).goods)
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import standardize as st
+    from shelfcast.operators.encoding import time_split as ts
+    r = _inputs(spark, root)
+    return st(ts(r.panel, DEFAULT), r.panel)
+
+
+def _encoding_rows(r: RunInputs) -> DataFrame:
+    from shelfcast.operators.encoding import encoding_rows, time_split as ts
+    return encoding_rows(ts(r.panel, r.cfg), r.panel, r.conditions, r.goods)
+
+
+def feature_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import feature_dictionary as fd
+    rows = _encoding_rows(_inputs(spark, root))
+    return fd(rows.where(F.col("role") == "train"))
+
+
+def index_value_encode(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import feature_dictionary as fd
+    from shelfcast.operators.encoding import index_value_encode as ive
+    rows = _encoding_rows(_inputs(spark, root))
+    return ive(rows, fd(rows.where(F.col("role") == "train")))
+
+
+def report_format(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.baseline import report_format as rf
+    return rf(forecast_error_report(spark, root), _inputs(spark, root).raw("store_master"))
