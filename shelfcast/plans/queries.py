@@ -418,3 +418,94 @@ def index_value_encode(spark: SparkSession, root: str) -> DataFrame:
 def report_format(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.baseline import report_format as rf
     return rf(forecast_error_report(spark, root), _inputs(spark, root).raw("store_master"))
+
+
+# ---- models -------------------------------------------------------------------
+
+def _training_frame(r: RunInputs) -> DataFrame:
+    from shelfcast.operators.models import training_frame
+    return training_frame(r.panel, r.goods, r.cfg).cache()
+
+
+def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from shelfcast.operators import models as M
+    r = _inputs(spark, root)
+    frame = _training_frame(r)
+    fitted = M.fit_per_segment(frame, M.light(name), DEFAULT.seed)
+    return M.validation_predictions(fitted, frame)
+
+
+def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    return _fit_and_score(spark, root, "boosted_trees")
+
+
+def absolute_loss_trees(spark: SparkSession, root: str) -> DataFrame:
+    return _fit_and_score(spark, root, "absolute_loss_trees")
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    return _fit_and_score(spark, root, "random_forest")
+
+
+def randomized_tree(spark: SparkSession, root: str) -> DataFrame:
+    return _fit_and_score(spark, root, "randomized_tree")
+
+
+def knn_regression(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.models import knn_regression as kr
+    return kr(_training_frame(_inputs(spark, root)), k=5)
+
+
+def model_blend(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators import models as M
+    r = _inputs(spark, root)
+    frame = _training_frame(r)
+    parts = {}
+    for name in M.BLEND_WEIGHTS:
+        fitted = M.fit_per_segment(frame, M.light(name), DEFAULT.seed)
+        parts[name] = M.validation_predictions(fitted, frame).cache()
+    return M.blend(parts, M.BLEND_WEIGHTS)
+
+
+def select_rounds(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators import models as M
+    r = _inputs(spark, root)
+    frame = _training_frame(r)
+    fitted, _curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed,
+                                     max_rounds=60, patience=10)
+    return M.validation_predictions(fitted, frame)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators import models as M
+    r = _inputs(spark, root)
+    fitted = M.fit_per_segment(_training_frame(r), M.light("boosted_trees"), DEFAULT.seed)
+    rows = M.feature_importance(fitted)
+    return spark.createDataFrame(rows, "segment string, feature string, share double, rank int")
+
+
+def factorization_regression(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.encoding import feature_dictionary as fd
+    from shelfcast.operators.encoding import index_value_encode as ive
+    from shelfcast.operators.factorization import fit_factorization
+    from shelfcast.functions.columns import log_target as lt
+    r = _inputs(spark, root)
+    rows = _encoding_rows(r)
+    dictionary = fd(rows.where(F.col("role") == "train"))
+    enc = ive(rows, dictionary)
+    labelled = (enc.join(rows.select(*I.KEY, "role"), I.KEY)
+                .join(r.panel.select(*I.KEY, lt("sale_qty").alias("label")), I.KEY))
+    return fit_factorization(labelled, dictionary.count(), DEFAULT.seed)
+
+
+def neural_regression(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.direct import neural_forecast
+    r = _inputs(spark, root)
+    return neural_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
+
+
+def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.direct import direct_forecast
+    r = _inputs(spark, root)
+    pred, _metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
+    return pred

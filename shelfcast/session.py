@@ -15,6 +15,7 @@ def build_session(master: str | None = None, app_name: str = "shelfcast",
     if master:
         builder = builder.master(master)
     builder = (builder
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
