@@ -509,3 +509,10 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     r = _inputs(spark, root)
     pred, _metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
     return pred
+
+
+# ---- whole jobs -----------------------------------------------------------------
+
+def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.recursive import recursive_forecast
+    return recursive_forecast(_inputs(spark, root))
