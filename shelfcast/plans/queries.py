@@ -516,3 +516,34 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.plans.recursive import recursive_forecast
     return recursive_forecast(_inputs(spark, root))
+
+
+def decision_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.gapfill import decision_matrix as dm
+    return dm(_inputs(spark, root))
+
+
+def neighbour_summary(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.gapfill import decision_matrix as dm
+    from shelfcast.plans.gapfill import neighbour_summary as ns
+    return ns(dm(_inputs(spark, root)))
+
+
+def gap_fill_export(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.gapfill import fill_values
+    return fill_values(_inputs(spark, root))
+
+
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.features import feature_table as ft
+    return ft(_inputs(spark, root))
+
+
+def anchor_training_set(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.features import anchor_training_set as ats
+    return ats(_inputs(spark, root))
+
+
+def condition_windows(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.plans.features import condition_windows as cw
+    return cw(_inputs(spark, root))
