@@ -180,10 +180,14 @@ def goods_names(goods: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 def plan_dates(plan: DataFrame, cfg: RunConfig) -> list[dt.date]:
-    """Distinct dates of the purchase plan issued on ``T`` (a handful of dates)."""
+    """Distinct dates of the purchase plan issued on ``T``.
+
+    One issue covers a few days ahead, and in any case no more dates than the
+    calendar holds, so the distinct list is small whatever the row count.
+    """
     rows = (plan.where((F.col("date_cur") == F.lit(cfg.run_date))
                        & (F.col("date") >= F.lit(cfg.run_date)))
-            .select("date").distinct().orderBy("date").limit(64).collect())
+            .select("date").distinct().orderBy("date").collect())
     return [r[0] for r in rows]
 
 

@@ -303,12 +303,19 @@ def refresh_lags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from shelfcast.operators.gaps import keyed_upsert
+    """Clean sales loaded before the cutoff, stored as a date-partitioned table,
+    then the later loads merged into it: only the date partitions the batch
+    touches are rewritten, and rerunning the merge gives the same table."""
+    from shelfcast.session import scratch_path
+    from shelfcast.sources.sinks import upsert_by_date, write_clean_table
     raw = _inputs(spark, root).raw("sale_daily")
     cut = F.lit(UPSERT_CUTOFF)
     existing = I.sale_ingest(raw.where(F.col("updated_at") < cut)).clean
     batch = I.sale_ingest(raw.where(F.col("updated_at") >= cut)).clean
-    return keyed_upsert(existing, batch, I.KEY)
+    table = scratch_path(spark, "sale-clean")
+    write_clean_table(existing, table)
+    upsert_by_date(spark, table, batch, I.KEY, scratch_path(spark, "sale-upsert-staging"))
+    return spark.read.parquet(table).select(*I.KEY, "sale_qty", "updated_at")
 
 
 LOST_DAY = (DEFAULT.day(-7), DEFAULT.day(-7 - 364))
@@ -505,17 +512,39 @@ def neural_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest job: forecasts and validation metrics are written to run-date
+    partitions of their tables (a rerun replaces them); returns the forecasts."""
     from shelfcast.plans.direct import direct_forecast
+    from shelfcast.session import scratch_path
+    from shelfcast.sources.sinks import write_partitioned
     r = _inputs(spark, root)
-    pred, _metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
-    return pred
+    pred, metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
+    out = scratch_path(spark, "direct-forecast")
+    stamp = F.lit(DEFAULT.run_date).alias("run_date")
+    write_partitioned(metrics.select("*", stamp), f"{out}/metrics", ["run_date"])
+    write_partitioned(pred.select("*", stamp), f"{out}/forecast", ["run_date"])
+    return (spark.read.parquet(f"{out}/forecast")
+            .where(F.col("run_date") == F.lit(DEFAULT.run_date))
+            .select("storeid", "goodsid", "date", "pred_sale_qty"))
 
 
 # ---- whole jobs -----------------------------------------------------------------
 
 def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Daily job: fitted models are saved under the run name and day, and the
+    forecasts replace the run-date partition of the forecast table, so a
+    restarted run leaves each key once.  Returns the published rows."""
     from shelfcast.plans.recursive import recursive_forecast
-    return recursive_forecast(_inputs(spark, root))
+    from shelfcast.session import scratch_path
+    from shelfcast.sources.sinks import write_partitioned
+    out = scratch_path(spark, "recursive-forecast")
+    pred = recursive_forecast(_inputs(spark, root), model_dir=f"{out}/models")
+    write_partitioned(pred.select("*", F.lit(DEFAULT.run_date).alias("run_date")),
+                      f"{out}/forecast", ["run_date"])
+    return (spark.read.parquet(f"{out}/forecast")
+            .where(F.col("run_date") == F.lit(DEFAULT.run_date))
+            .select("time_create", "date", "storeid", "goodsid", "goodsname",
+                    "pred_sale_volume", "model_param"))
 
 
 def decision_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -530,8 +559,14 @@ def neighbour_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_fill_export(spark: SparkSession, root: str) -> DataFrame:
-    from shelfcast.plans.gapfill import fill_values
-    return fill_values(_inputs(spark, root))
+    """Fill values per gap and strategy, appended to the run-date partition of
+    the export table (a rerun replaces it); returns the exported rows."""
+    from shelfcast.plans.gapfill import export_fill_values, fill_values
+    from shelfcast.session import scratch_path
+    out = scratch_path(spark, "gap-fill-export")
+    export_fill_values(fill_values(_inputs(spark, root)), out, DEFAULT)
+    return (spark.read.parquet(out).where(F.col("run_date") == F.lit(DEFAULT.run_date))
+            .drop("run_date"))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -157,19 +157,28 @@ def receipts_clean(raw: DataFrame) -> DataFrame:
 def data_quality_report(sale: DataFrame, price: DataFrame, weather: DataFrame) -> DataFrame:
     """Raw rows failing each check, per table, with the table's total rows.
 
-    All checks of a table come from one aggregation over the raw rows plus one
-    over distinct rows; nothing is collected.
+    Each table's checks come from one aggregation over its raw rows, one over
+    its repeated rows and one over its keys; each gives a few long rows
+    ``(table_name, check_name, bad_rows)`` and the total is attached by
+    table name.  Nothing is collected.
     """
-    def repeated(df: DataFrame) -> DataFrame:
-        return df.groupBy(*df.columns).count().agg(
+    def long(df: DataFrame, table: str, checks: list[str]) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.inline(F.array(
+            *[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows"))
+              for c in checks])))
+
+    def repeated(df: DataFrame, table: str) -> DataFrame:
+        agg = df.groupBy(*df.columns).count().agg(
             F.sum(F.col("count") - 1).alias("repeated_row"))
+        return long(agg, table, ["repeated_row"])
 
-    def superseded(df: DataFrame, value_cols: list[str]) -> DataFrame:
+    def superseded(df: DataFrame, table: str, value_cols: list[str]) -> DataFrame:
         norm = df.where(F.col("goodsid").isNotNull()).select(
             "date", canon_store("storeid").alias("storeid"), "goodsid",
             *[nan_to_null(c).alias(c) for c in value_cols], "updated_at")
         per_key = norm.distinct().groupBy(*KEY).count()
-        return per_key.agg(F.sum(F.col("count") - 1).alias("superseded"))
+        return long(per_key.agg(F.sum(F.col("count") - 1).alias("superseded")), table,
+                    ["superseded"])
 
     q = nan_to_null("sale_qty")
     s_main = sale.agg(
@@ -178,35 +187,32 @@ def data_quality_report(sale: DataFrame, price: DataFrame, weather: DataFrame) -
         F.count_if(q.isNull()).alias("null_qty"),
         F.count_if(q < 0).alias("negative_qty"),
         F.count_if(F.col("storeid") != canon_store("storeid")).alias("store_not_canonical"))
-    s = s_main.crossJoin(repeated(sale)).crossJoin(superseded(sale, ["sale_qty"]))
-    s_long = s.select(F.lit("sale_daily").alias("table_name"), "total_rows", F.inline(F.array(
-        *[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows"))
-          for c in ["null_goodsid", "null_qty", "negative_qty", "repeated_row",
-                    "superseded", "store_not_canonical"]])))
-
     p = nan_to_null("price")
     p_main = price.agg(F.count(F.lit(1)).alias("total_rows"),
                        F.count_if(p.isNull()).alias("null_price"),
                        F.count_if(p <= 0).alias("nonpositive_price"))
-    pr = p_main.crossJoin(repeated(price)).crossJoin(
-        superseded(price, ["discount_degree", "price"]))
-    p_long = pr.select(F.lit("price_daily").alias("table_name"), "total_rows", F.inline(F.array(
-        *[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows"))
-          for c in ["null_price", "nonpositive_price", "repeated_row", "superseded"]])))
-
     a = nan_to_null("aqi")
     w_main = weather.agg(F.count(F.lit(1)).alias("total_rows"),
                          F.count_if(a < 0).alias("aqi_negative"),
                          F.count_if(a.isNull()).alias("aqi_null"))
-    w = w_main.crossJoin(repeated(weather))
-    w_long = w.select(F.lit("weather_daily").alias("table_name"), "total_rows", F.inline(F.array(
-        *[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows"))
-          for c in ["aqi_negative", "aqi_null", "repeated_row"]])))
-
-    out = s_long.unionByName(p_long).unionByName(w_long)
-    return out.select("table_name", "check_name",
-                      F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
-                      F.col("total_rows").cast("bigint"))
+
+    checks = (long(s_main, "sale_daily", ["null_goodsid", "null_qty", "negative_qty"])
+              .unionByName(repeated(sale, "sale_daily"))
+              .unionByName(superseded(sale, "sale_daily", ["sale_qty"]))
+              .unionByName(long(s_main, "sale_daily", ["store_not_canonical"]))
+              .unionByName(long(p_main, "price_daily", ["null_price", "nonpositive_price"]))
+              .unionByName(repeated(price, "price_daily"))
+              .unionByName(superseded(price, "price_daily", ["discount_degree", "price"]))
+              .unionByName(long(w_main, "weather_daily", ["aqi_negative", "aqi_null"]))
+              .unionByName(repeated(weather, "weather_daily")))
+    totals = (s_main.select(F.lit("sale_daily").alias("table_name"), "total_rows")
+              .unionByName(p_main.select(F.lit("price_daily").alias("table_name"), "total_rows"))
+              .unionByName(w_main.select(F.lit("weather_daily").alias("table_name"),
+                                         "total_rows")))
+    return checks.join(totals, "table_name", "inner").select(
+        "table_name", "check_name",
+        F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
+        F.col("total_rows").cast("bigint"))
 
 
 def late_arrival_audit(sale: DataFrame) -> DataFrame:
