@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.config import RunConfig
 from shelfcast.functions.columns import segment_of
@@ -199,69 +200,114 @@ def _sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _decayed(a: Column) -> Column:
-    return _sum(F.transform(a, lambda x, i: x * F.pow(F.lit(DECAY), i)))
-
-
-def _median(a: Column, n: int) -> Column:
-    s = F.array_sort(a)
-    if n % 2:
-        return F.element_at(s, (n + 1) // 2)
-    return (F.element_at(s, n // 2) + F.element_at(s, n // 2 + 1)) / 2.0
-
-
-def _std(a: Column, n: int, mean: Column) -> Column:
-    if n < 2:
-        return F.lit(None).cast("double")
-    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-                  / F.lit(float(n - 1)))
-
-
-def window_stats(w: Column, n: int, shift: int) -> Column:
-    sl = F.slice(w, 1 + shift, n)
-    mean = _sum(sl) / F.lit(float(n))
-    diff = (F.lit(None).cast("double") if n < 2 else
-            (F.element_at(sl, 1) - F.element_at(sl, n)) / F.lit(float(n - 1)))
-    return F.struct(F.lit(n).alias("window"), F.lit(shift).alias("shift"),
-                    mean.alias("mean"), _median(sl, n).alias("median"),
-                    F.array_min(sl).alias("min"), F.array_max(sl).alias("max"),
-                    _std(sl, n, mean).alias("std"), diff.alias("mean_diff"),
-                    _decayed(sl).alias("decayed_sum"))
+# Array lambdas (``transform``, ``aggregate``) are evaluated row by row outside
+# whole-stage code generation, and the bank asks for about a hundred of them
+# per row.  The statistics are therefore computed by an Arrow-batched kernel
+# over the bank's partitions: each batch's windows form one NumPy matrix and
+# every statistic is one vectorised call.  No shuffle is added; the bank stays
+# partitioned as it was built.
+
+def _bank_matrix(pdf, col: str):
+    import numpy as np
+    return np.stack([np.asarray(v, dtype=np.float64) for v in pdf[col].to_numpy()])
+
+
+def _rolling_kernel(keys: list[str], sizes, shifts):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            w = _bank_matrix(pdf, "W")
+            parts = []
+            for n in sizes:
+                decay = DECAY ** np.arange(n)
+                for sh in shifts:
+                    sl = w[:, sh:sh + n]
+                    mean = sl.sum(axis=1) / n
+                    part = pdf[[*keys, "anchor"]].copy()
+                    part["window"] = np.int32(n)
+                    part["shift"] = np.int32(sh)
+                    part["mean"] = mean
+                    part["median"] = np.median(sl, axis=1)
+                    part["min"] = sl.min(axis=1)
+                    part["max"] = sl.max(axis=1)
+                    if n > 1:
+                        part["std"] = np.sqrt(((sl - mean[:, None]) ** 2).sum(axis=1) / (n - 1))
+                        part["mean_diff"] = (sl[:, 0] - sl[:, n - 1]) / (n - 1)
+                    else:
+                        part["std"] = np.nan
+                        part["mean_diff"] = np.nan
+                    part["decayed_sum"] = sl @ decay
+                    parts.append(part)
+            out = pd.concat(parts, ignore_index=True)
+            for c in ("std", "mean_diff"):
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
+            yield out
+    return run
 
 
 def rolling_stats(bank: BankFrame, sizes=WINDOW_SIZES, shifts=(0, 7)) -> DataFrame:
-    """Mean, median, min, max, sample deviation, mean change and decayed sum."""
-    structs = [window_stats(F.col("W"), n, s) for n in sizes for s in shifts]
-    return bank.df.select(*bank.keys, "anchor", F.inline(F.array(*structs)))
-
+    """Mean, median, min, max, sample deviation, mean change and decayed sum of
+    y over each trailing window, also shifted a week back.
 
-def _masked(y: Column, c: Column, promo: bool) -> Column:
-    return F.transform(y, lambda x, i: F.when(
-        (F.element_at(c, i + 1) > 0) if promo else ~(F.element_at(c, i + 1) > 0), x))
-
-
-def _mean_nonnull(a: Column) -> Column:
-    acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"))
-    agg = F.aggregate(a, acc0, lambda acc, x: F.when(x.isNull(), acc).otherwise(
-        F.struct((acc["s"] + x).alias("s"), (acc["n"] + 1).alias("n"))))
-    return F.when(agg["n"] > 0, agg["s"] / agg["n"])
-
-
-def _decayed_nonnull(a: Column) -> Column:
-    return _sum(F.transform(a, lambda x, i: F.coalesce(x * F.pow(F.lit(DECAY), i), F.lit(0.0))))
+    ``std`` and ``mean_diff`` are null for a one-day window.
+    """
+    keys = list(bank.keys)
+    key_fields = [f for f in bank.df.schema.fields if f.name in (*keys, "anchor")]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField("window", T.IntegerType()), T.StructField("shift", T.IntegerType())]
+        + [T.StructField(c, T.DoubleType()) for c in
+           ("mean", "median", "min", "max", "std", "mean_diff", "decayed_sum")])
+    src = bank.df.select(*keys, "anchor", "W")
+    return src.mapInPandas(_rolling_kernel(keys, sizes, shifts), schema=schema)
+
+
+def _promo_split_kernel(keys: list[str], sizes):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            w, cw = _bank_matrix(pdf, "W"), _bank_matrix(pdf, "CW")
+            parts = []
+            for n in sizes:
+                decay = DECAY ** np.arange(n)
+                y, on = w[:, :n], cw[:, :n] > 0
+                part = pdf[[*keys, "anchor"]].copy()
+                part["window"] = np.int32(n)
+                for name, mask in (("promo", on), ("other", ~on)):
+                    cnt = mask.sum(axis=1)
+                    tot = np.where(mask, y, 0.0).sum(axis=1)
+                    with np.errstate(invalid="ignore", divide="ignore"):
+                        part[f"{name}_mean"] = np.where(cnt > 0, tot / np.maximum(cnt, 1), np.nan)
+                    part[f"{name}_decayed"] = np.where(mask, y, 0.0) @ decay
+                parts.append(part)
+            out = pd.concat(parts, ignore_index=True)
+            for c in ("promo_mean", "other_mean"):
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
+            yield out[[*keys, "anchor", "window", "promo_mean", "promo_decayed",
+                       "other_mean", "other_decayed"]]
+    return run
 
 
 def promo_split_stats(bank: BankFrame, sizes=WINDOW_SIZES) -> DataFrame:
-    """Mean and decayed sum of y on days with c > 0 and on the other days."""
-    structs = []
-    for n in sizes:
-        y, c = F.slice("W", 1, n), F.slice("CW", 1, n)
-        py, oy = _masked(y, c, True), _masked(y, c, False)
-        structs.append(F.struct(F.lit(n).alias("window"), _mean_nonnull(py).alias("promo_mean"),
-                                _decayed_nonnull(py).alias("promo_decayed"),
-                                _mean_nonnull(oy).alias("other_mean"),
-                                _decayed_nonnull(oy).alias("other_decayed")))
-    return bank.df.select(*bank.keys, "anchor", F.inline(F.array(*structs)))
+    """Mean and decayed sum of y on days with c > 0 and on the other days; the
+    mean is null when no such day falls in the window, the sum 0."""
+    keys = list(bank.keys)
+    key_fields = [f for f in bank.df.schema.fields if f.name in (*keys, "anchor")]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField("window", T.IntegerType())]
+        + [T.StructField(c, T.DoubleType()) for c in
+           ("promo_mean", "promo_decayed", "other_mean", "other_decayed")])
+    src = bank.df.select(*keys, "anchor", "W", "CW")
+    return src.mapInPandas(_promo_split_kernel(keys, sizes), schema=schema)
 
 
 def _recency(a: Column, n: int, variable: str) -> Column:
