@@ -327,12 +327,17 @@ def patch_lost_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _knn_sides(r: RunInputs):
-    """Query and candidate vectors: the seven sales lags of each kept key."""
+    """Query and candidate vectors: the seven sales lags of each kept key.
+
+    Both sides come from one lag table, persisted so the panel and its window
+    pass are computed once.
+    """
     from shelfcast.operators.windows import segment_lags_wide
     wide = segment_lags_wide(r.panel, r.cfg, ("sale_qty",))
     n = min(r.cfg.workday_lags, r.cfg.weekend_lags)
     vec = wide.select(*I.KEY, "segment", "sale_qty", "price",
-                      F.array(*[F.col(f"sale_qty_lag{k}") for k in range(n)]).alias("v"))
+                      F.array(*[F.col(f"sale_qty_lag{k}") for k in range(n)]).alias("v")
+                      ).persist()
     gaps = _gaps(r).where((F.col("measure") == "sale_qty") & (F.col("period") == "past"))
     queries = vec.join(gaps.select(*I.KEY), I.KEY, "left_semi").select(*I.KEY, "segment", "v")
     cands = vec.where(F.col("sale_qty") > 0)

@@ -41,6 +41,22 @@ def test_clustered_search_equals_exact_when_probing_every_cluster(spark):
     assert exact.exceptAll(approx).count() == 0 and approx.exceptAll(exact).count() == 0
 
 
+def test_clustered_search_recall_and_exact_distances(spark):
+    from shelfcast.plans import queries as Q
+    from shelfcast.operators.similarity import neighbour_recall
+    root = data_root("sf0.01")
+    exact = Q.similar_day_knn(spark, root)
+    approx = Q.clustered_knn(spark, root).cache()
+    keys = ["date", "storeid", "goodsid"]
+    recall = {r.r: r.recall for r in neighbour_recall(exact, approx, keys, keys).collect()}
+    assert recall[10] >= 0.9
+    # Every reported distance is the exact distance of its pair.
+    pairs = approx.join(exact.select(*keys, "n_date", "n_storeid", "n_goodsid",
+                                     F.col("distance").alias("d_exact")),
+                        [*keys, "n_date", "n_storeid", "n_goodsid"])
+    assert pairs.where(F.abs(F.col("distance") - F.col("d_exact")) > 1e-9).count() == 0
+
+
 def _planted(spark, n_days=420):
     """Made-up panel: weekend sales are five times the workday level."""
     rng = np.random.RandomState(0)
