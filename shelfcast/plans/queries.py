@@ -448,7 +448,17 @@ def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    return _fit_and_score(spark, root, "boosted_trees")
+    """Squared-loss boosted trees per segment.  The fitted models are saved
+    under the run name and day and the validation rows are scored by the
+    models loaded back from there."""
+    from shelfcast.operators import models as M
+    from shelfcast.session import scratch_path
+    r = _inputs(spark, root)
+    frame = _training_frame(r)
+    spec = M.light("boosted_trees")
+    fitted = M.fit_per_segment(frame, spec, DEFAULT.seed)
+    paths = fitted.save(scratch_path(spark, "models"), "boosted_trees", DEFAULT.run_date)
+    return M.validation_predictions(M.FittedModels.load(spec, paths), frame)
 
 
 def absolute_loss_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -483,8 +493,13 @@ def select_rounds(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators import models as M
     r = _inputs(spark, root)
     frame = _training_frame(r)
-    fitted, _curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed,
-                                     max_rounds=60, patience=10)
+    fitted, curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed,
+                                    max_rounds=60, patience=10)
+    from shelfcast.session import scratch_path
+    from shelfcast.sources.sinks import write_partitioned
+    side = spark.createDataFrame(curve, "segment string, round int, error double, chosen boolean")
+    write_partitioned(side.withColumn("run_date", F.lit(DEFAULT.run_date)),
+                      scratch_path(spark, "boosting-rounds"), ["run_date"])
     return M.validation_predictions(fitted, frame)
 
 
