@@ -82,3 +82,45 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast the columns of table ``name`` in declared order, so rows
+    from any source (database, CSV) enter the jobs with the declared types."""
+    from pyspark.sql import functions as F
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, lo, hi,
+                    num_partitions: int = 64, source_table: str | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Read fact table ``name`` with ``lo <= date < hi`` from a database.
+
+    The read is split into ``num_partitions`` date ranges, each fetched by its
+    own task (``partitionColumn = date``), and the date bounds are pushed into
+    every range query.  Rows are conformed to the declared schema.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.jdbc(url, source_table or name, column="date", lowerBound=str(lo),
+                         upperBound=str(hi), numPartitions=num_partitions,
+                         properties=properties or {})
+    df = df.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
+    return conform(df, name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of table ``name`` (with a header) under its declared schema."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header (replacing ``path``).
+
+    Values are written as they are: the CSV writer would otherwise trim
+    leading and trailing spaces, which are part of raw store ids.
+    """
+    (df.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))

@@ -170,3 +170,17 @@ def test_nwrmsle_formula(spark):
     assert r["mse"] == pytest.approx(1.25)
     assert r["nwrmsle"] == pytest.approx(1.080123, abs=1e-6)
     assert math.isclose(r["n_series"], 2)
+
+
+def test_csv_round_trip_keeps_declared_types(spark, tmp_path):
+    import datetime as dt
+    from shelfcast.sources.tables import SCHEMAS, conform, read_csv_table, write_csv
+    rows = [(dt.date(2024, 1, 2), "K01007", 5, 1.5, dt.datetime(2024, 1, 3, 2)),
+            (dt.date(2024, 1, 2), " k01007", None, None, dt.datetime(2024, 1, 9, 3))]
+    df = spark.createDataFrame(rows, SCHEMAS["sale_daily"])
+    write_csv(df, str(tmp_path / "sale"))
+    back = read_csv_table(spark, str(tmp_path / "sale"), "sale_daily")
+    assert back.schema == SCHEMAS["sale_daily"]
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    loose = df.select(*[F.col(c).cast("string") for c in df.columns])
+    assert conform(loose, "sale_daily").schema == SCHEMAS["sale_daily"]
