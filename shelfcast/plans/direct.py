@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.config import RunConfig
 from shelfcast.functions.columns import MAX_FORECAST
 from shelfcast.operators.panel import SERIES
-from shelfcast.operators.windows import BankFrame, sales_bank
+from shelfcast.operators.windows import LOOKBACK, BankFrame, sales_bank
 
 DIRECT_HISTORY = 180
 MEAN_SIZES = (3, 7, 14, 30, 60)
@@ -31,45 +33,80 @@ def direct_anchors(cfg: RunConfig, n_train: int = 10) -> dict[str, list[dt.date]
             "train": [cfg.day(-h - 7 * k) for k in range(1, n_train + 1)]}
 
 
-def _log(a):
-    return F.transform(a, lambda x: F.log1p(F.greatest(x, F.lit(0.0))))
-
-
-def _mean(a, n):
-    return F.aggregate(F.slice(a, 1, n), F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n))
+def _feature_names(horizon: int) -> list[tuple[str, str]]:
+    """(name, type) of the anchor features, in output order."""
+    out = []
+    for n in MEAN_SIZES:
+        out += [(f"mean_{n}", "double"), (f"decayed_{n}", "double"), (f"max_{n}", "double"),
+                (f"days_{n}", "int")]
+    for o in range(7):
+        out += [(f"wd{o}_mean_4", "double"), (f"wd{o}_mean_10", "double")]
+    out += [("promo_14", "double"), ("promo_60", "double")]
+    out += [(f"promo_next{h + 1}", "double") for h in range(horizon)]
+    return out
 
 
-def _decayed(a, n):
-    return F.aggregate(F.transform(F.slice(a, 1, n), lambda x, i: x * F.pow(F.lit(0.9), i)),
-                       F.lit(0.0), lambda acc, x: acc + x)
+def _padded(values, width: int):
+    """Rows of possibly short or null-holding arrays as a float matrix (NaN pads)."""
+    m = np.full((len(values), width), np.nan)
+    for i, v in enumerate(values):
+        if v is None:
+            continue
+        a = np.array([np.nan if x is None else x for x in v], dtype=np.float64)[:width]
+        m[i, :len(a)] = a
+    return m
+
+
+def _anchor_kernel(keys: list[str], horizon: int, prefix: str):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            w = _padded(pdf["W"].to_numpy(), LOOKBACK)
+            lw = np.log1p(np.maximum(w, 0.0))
+            cw = _padded(pdf["CW"].to_numpy(), LOOKBACK)
+            cf = np.nan_to_num(_padded(pdf["CF"].to_numpy(), horizon), nan=0.0)
+            lab = _padded(pdf["LAB"].to_numpy(), horizon)
+            out = pdf[[*keys, "anchor"]].copy()
+            for n in MEAN_SIZES:
+                sl = lw[:, :n]
+                out[f"{prefix}mean_{n}"] = sl.sum(axis=1) / n
+                out[f"{prefix}decayed_{n}"] = sl @ (0.9 ** np.arange(n))
+                out[f"{prefix}max_{n}"] = sl.max(axis=1)
+                out[f"{prefix}days_{n}"] = (w[:, :n] > 0).sum(axis=1).astype(np.int32)
+            for o in range(7):
+                for kmax in (4, 10):
+                    idx = [7 * k - o - 1 for k in range(1, kmax + 1)]
+                    out[f"{prefix}wd{o}_mean_{kmax}"] = lw[:, idx].sum(axis=1) / kmax
+            for n in (14, 60):
+                out[f"{prefix}promo_{n}"] = cw[:, :n].sum(axis=1)
+            for h in range(horizon):
+                out[f"{prefix}promo_next{h + 1}"] = cf[:, h]
+            llab = np.log1p(np.maximum(lab, 0.0))
+            out["labels"] = [[None if np.isnan(x) else float(x) for x in row] for row in llab]
+            yield out
+    return run
 
 
 def anchor_features(bank: BankFrame, prefix: str = "") -> tuple[DataFrame, list[str]]:
-    """Wide feature columns from a bank, computed on log sales in one select."""
-    lw = _log(F.col("W"))
-    cols, names = [], []
-
-    def add(expr, name):
-        cols.append(expr.alias(prefix + name))
-        names.append(prefix + name)
-    for n in MEAN_SIZES:
-        add(_mean(lw, n), f"mean_{n}")
-        add(_decayed(lw, n), f"decayed_{n}")
-        add(F.array_max(F.slice(lw, 1, n)), f"max_{n}")
-        add(F.size(F.filter(F.slice(F.col("W"), 1, n), lambda x: x > 0)), f"days_{n}")
-    for o in range(7):
-        for kmax, label in ((4, "4"), (10, "10")):
-            tot = None
-            for k in range(1, kmax + 1):
-                v = F.element_at(lw, 7 * k - o)
-                tot = v if tot is None else tot + v
-            add(tot / F.lit(float(kmax)), f"wd{o}_mean_{label}")
-    for n in (14, 60):
-        add(F.aggregate(F.slice("CW", 1, n), F.lit(0.0), lambda acc, x: acc + x), f"promo_{n}")
-    for h in range(bank.horizon):
-        add(F.coalesce(F.element_at("CF", h + 1), F.lit(0.0)), f"promo_next{h + 1}")
-    out = bank.df.select(*bank.keys, "anchor", *cols, _log(F.col("LAB")).alias("labels"))
-    return out, names
+    """Wide feature columns of each (entity, anchor) on log sales: trailing
+    means, decayed sums, maxima and sale days, same-weekday means over 4 and
+    10 weeks, promotion days behind and ahead, and the log labels.
+
+    Computed by an Arrow-batched NumPy kernel over the bank's partitions
+    (array lambdas would run interpreted, row by row); no shuffle is added.
+    """
+    keys = list(bank.keys)
+    feats = _feature_names(bank.horizon)
+    names = [prefix + n for n, _ in feats]
+    kinds = {"double": T.DoubleType(), "int": T.IntegerType()}
+    key_fields = [f for f in bank.df.schema.fields if f.name in (*keys, "anchor")]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField(prefix + n, kinds[t]) for n, t in feats]
+        + [T.StructField("labels", T.ArrayType(T.DoubleType()))])
+    src = bank.df.select(*keys, "anchor", "W", "CW", "CF", "LAB")
+    return src.mapInPandas(_anchor_kernel(keys, bank.horizon, prefix), schema=schema), names
 
 
 def direct_feature_table(sales: DataFrame, rules: DataFrame, goods: DataFrame, cfg: RunConfig,
