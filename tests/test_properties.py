@@ -127,3 +127,28 @@ def test_upsert_by_date_twice_gives_the_same_table(spark):
                  for r in spark.read.parquet(table).collect())
     assert got == [(dt.date(2024, 1, 1), 1, 1.0), (dt.date(2024, 1, 2), 1, 5.0),
                    (dt.date(2024, 1, 2), 2, 7.0)]
+
+
+def test_upsert_by_date_leaves_other_partitions_untouched(spark):
+    from shelfcast.sources.sinks import upsert_by_date, write_clean_table
+    schema = "date date, storeid string, goodsid bigint, sale_qty double"
+    base = spark.createDataFrame([(dt.date(2024, 1, 1), "K1", 1, 1.0),
+                                  (dt.date(2024, 1, 2), "K1", 1, 2.0),
+                                  (dt.date(2024, 1, 3), "K1", 1, 3.0)], schema)
+    batch = spark.createDataFrame([(dt.date(2024, 1, 2), "K1", 1, 5.0)], schema)
+    work = tempfile.mkdtemp(prefix="ups-")
+    table = os.path.join(work, "t")
+    write_clean_table(base, table)
+
+    def files(day):
+        d = os.path.join(table, f"date={day}")
+        return {(f, os.stat(os.path.join(d, f)).st_mtime_ns) for f in os.listdir(d)}
+    before = {day: files(day) for day in ("2024-01-01", "2024-01-02", "2024-01-03")}
+    upsert_by_date(spark, table, batch, ["date", "storeid", "goodsid"],
+                   os.path.join(work, "stage"))
+    assert files("2024-01-01") == before["2024-01-01"]
+    assert files("2024-01-03") == before["2024-01-03"]
+    assert files("2024-01-02") != before["2024-01-02"]
+    got = sorted((r["date"], r["sale_qty"]) for r in spark.read.parquet(table).collect())
+    assert got == [(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 2), 5.0),
+                   (dt.date(2024, 1, 3), 3.0)]
