@@ -184,3 +184,40 @@ def test_csv_round_trip_keeps_declared_types(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     loose = df.select(*[F.col(c).cast("string") for c in df.columns])
     assert conform(loose, "sale_daily").schema == SCHEMAS["sale_daily"]
+
+
+def test_anchor_features_match_direct_formulas(spark):
+    import numpy as np
+    from shelfcast.plans.direct import MEAN_SIZES, anchor_features
+    rng = np.random.RandomState(5)
+    rows = []
+    for g in range(1, 7):
+        w = [float(x) for x in rng.choice([0.0, 0.0, 1.0, 2.5, 7.0, -1.0], W.LOOKBACK)]
+        cw = [float(x) for x in rng.choice([0.0, 1.0], W.LOOKBACK)]
+        cf = [1.0, 0.0] if g % 2 else [1.0, 0.0, 1.0]     # a short array pads with 0
+        lab = [3.0, None, 0.0] if g % 3 else None
+        rows.append(("K1", g, D(2024, 12, 16), w, cw, cf, [0.0] * 6, lab))
+    df = spark.createDataFrame(rows, "storeid string, goodsid bigint, anchor date, "
+                                     "W array<double>, CW array<double>, CF array<double>, "
+                                     "CO array<double>, LAB array<double>")
+    out, names = anchor_features(W.BankFrame(df, ("storeid", "goodsid"), 3), "s_")
+    got = {r["goodsid"]: r for r in out.collect()}
+    for _, g, _, w, cw, cf, _, lab in rows:
+        r = got[g]
+        lw = [math.log1p(max(x, 0.0)) for x in w]
+        for n in MEAN_SIZES:
+            assert r[f"s_mean_{n}"] == pytest.approx(sum(lw[:n]) / n)
+            assert r[f"s_decayed_{n}"] == pytest.approx(sum(x * 0.9 ** i
+                                                            for i, x in enumerate(lw[:n])))
+            assert r[f"s_max_{n}"] == pytest.approx(max(lw[:n]))
+            assert r[f"s_days_{n}"] == sum(1 for x in w[:n] if x > 0)
+        for o in range(7):
+            for k in (4, 10):
+                want = sum(lw[7 * j - o - 1] for j in range(1, k + 1)) / k
+                assert r[f"s_wd{o}_mean_{k}"] == pytest.approx(want)
+        assert r["s_promo_14"] == sum(cw[:14]) and r["s_promo_60"] == sum(cw[:60])
+        assert [r[f"s_promo_next{h}"] for h in (1, 2, 3)] == (cf + [0.0])[:3]
+        want_lab = None if lab is None else [None if x is None else math.log1p(max(x, 0.0))
+                                             for x in lab]
+        assert r["labels"] == (want_lab if lab is not None else [None, None, None])
+    assert names == [c for c in out.columns if c.startswith("s_")]
