@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,20 +32,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path set by the operator of
-    the cluster.  When it is unset (local runs and tests) a fresh folder under
-    the system temporary directory is created and registered.
+    the cluster; a cluster session without it is refused, because executors
+    could not read what the others wrote.  Only a session that runs in one
+    process (``local[n]``) gets a fresh temporary folder when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            root = sc_dir
-    if not root:
-        import tempfile
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shelfcast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
