@@ -48,12 +48,12 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint``, a long, of each row."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint``, a long, of each row."""
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", hashed("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), hashed("text").alias("fingerprint"))
 
 
 def _cells(most_bits: int) -> Column:
@@ -112,6 +112,20 @@ def link_fingerprints(found: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
     return compared.union(led)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:
+    """``doc_id, text_key, fingerprint, root, component_id``; a group has one ``root``.
+
+    Documents with one fingerprint are one node, so exact copies cost a count and not links.
+    """
+    rows = cut_lineage(fingerprints(docs, shingle_words))
+    nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = components(link_fingerprints(nodes.select("fingerprint"), most_bits))
+    rooted = (nodes.join(roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     most_bits: int = MOST_BITS) -> DataFrame:
     """Each document's group of near-duplicates.
@@ -121,15 +135,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     hexadecimal digits, and the smallest id that a chain of links reaches, its own included.
     Texts without a word have fingerprint zero and link like any others.  A null id never
     names a group that has another.
-
-    Documents with one fingerprint are one node, so exact copies cost a count and not links.
     """
-    rows = cut_lineage(fingerprints(docs, shingle_words))
-    nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(link_fingerprints(nodes.select("fingerprint"), most_bits))
-    rooted = (nodes.join(roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return (rows.join(named, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped(docs, shingle_words, most_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         most_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay of each group: the one with the
+    smallest id.  Rows that repeat both id and text stay or go together."""
+    kept = (_grouped(docs, shingle_words, most_bits).groupBy("root")
+            .agg(F.min(F.struct(F.isnull("doc_id"), F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
+                 .alias("kept")).select("kept.id", "kept.key"))
+    held = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    return held.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
+                     "left_semi").select("row.*")
