@@ -16,6 +16,9 @@ WEIGHTS = (5, 2, 1)
 #: No source, and so no document, is taken more often than this.
 MOST_REPEATS = 3
 
+#: Draws that are tried for each source.
+SEEDS = 32
+
 #: Two rates that differ by less than this are the same; it absorbs rounding in the shares.
 ROUNDING = 1e-9
 
@@ -58,40 +61,56 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                     .otherwise(0.0).alias("rate")))
 
 
-def _with_copies(rows: DataFrame, weights: Sequence[float], most_repeats: float, seed: int) -> DataFrame:
-    """``rows`` with ``doc_id, source, size``, and what the mix decides for each of them."""
-    targets = cut_lineage(source_targets(rows.select("source", "size"), weights, most_repeats))
+def _copies(seed: Column) -> Column:
+    """Copies of a row with ``doc_id`` and ``rate``: as many as the rate's whole part, and one
+    more with a probability equal to its fraction, drawn from the id and the seed."""
     rate = F.col("rate") + ROUNDING
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    once_more = F.when(draw < rate - F.floor(rate) - ROUNDING, 1).otherwise(0)
-    return lookup(rows, targets, "source").withColumn("copies", (F.floor(rate) + once_more).cast("int"))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / float(2**53)
+    return (F.floor(rate) + F.when(draw < rate - F.floor(rate) - ROUNDING, 1).otherwise(0)).cast("int")
+
+
+def source_rates(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
+                 most_repeats: float = MOST_REPEATS) -> DataFrame:
+    """``source_targets`` of stored rows ``doc_id, source, size``, with a ``seed`` per source.
+
+    A source with few or very unequal documents can miss its target by chance.  So the words
+    that each of ``SEEDS`` seeds would take are summed up, and the source gets the seed that
+    comes closest.
+    """
+    targets = cut_lineage(source_targets(sized, weights, most_repeats))
+    misses = [F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.first("target")).alias("miss"),
+                       F.lit(seed).alias("seed")) for seed in range(SEEDS)]
+    seeds = (lookup(sized, targets, "source").groupBy("source")
+             .agg(F.array_min(F.array(*misses))["seed"].alias("seed")))
+    return cut_lineage(lookup(targets, cut_lineage(seeds), "source"))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    return cut_lineage(docs.select("doc_id", "source", size.alias("size")))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
-             most_repeats: float = MOST_REPEATS, seed: int = 17) -> DataFrame:
+             most_repeats: float = MOST_REPEATS) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; its other columns are left out.
-    Returns ``doc_id, size, source_size, target, copies, taken``.  A document is taken
-    floor(rate) times, and once more if a number drawn from its id and the seed falls below
-    the rate's fraction; reruns therefore agree and no row moves between tasks.  Rows that
-    share an id share the draw.  A null or empty text has size 0 and takes no words.
+    Returns ``doc_id, size, source_size, target, copies, taken``.  Draws depend on ids alone,
+    so reruns agree and no row moves between tasks.  Rows that share an id share the draw.  A
+    null or empty text has size 0 and takes no words.
     """
-    sized = docs.select("doc_id", "source", _size())
-    return (_with_copies(sized, weights, most_repeats, seed)
+    sized = _sizes(docs)
+    return (lookup(sized, source_rates(sized, weights, most_repeats), "source")
+            .withColumn("copies", _copies(F.col("seed")))
             .select("doc_id", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
-        most_repeats: float = MOST_REPEATS, seed: int = 17) -> DataFrame:
+        most_repeats: float = MOST_REPEATS) -> DataFrame:
     """The mixed documents themselves: each row of ``docs``, with all its columns, as often
     as ``plan_mix`` takes it."""
-    rows = docs.select("doc_id", "source", _size(), F.struct("*").alias("row"))
-    return (_with_copies(rows, weights, most_repeats, seed)
-            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    rates = source_rates(_sizes(docs), weights, most_repeats).select("source", "rate", "seed")
+    return (lookup(docs.select("doc_id", "source", F.struct("*").alias("row")), rates, "source")
+            .select("row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("seed")))))
             .select("row.*"))
-
-
-def _size() -> Column:
-    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
