@@ -22,12 +22,16 @@ from shelfcast.session import cut_lineage
 MAGIC = b"\x1f\x8b\x08"
 
 #: Bytes of an archive that one task looks through for records.
-SPLIT_BYTES = 64 << 20
+SPLIT_BYTES = 16 << 20
+
+#: Ranges beyond this number are dealt out to so many tasks.
+MOST_TASKS = 20_000
 
 #: All records have the time of the crawl that the caller names, or this one.
 DATE = "1970-01-01T00:00:00Z"
 
 _READ_BYTES = 1 << 18
+_BATCH_BYTES = 4 << 20
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -159,13 +163,20 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
             for place in batch.to_pylist():
                 files, path = _open(place["path"])
                 with files.open_input_file(path) as file:
+                    rows, size = [], 0
                     for record in records(file, place["start"], place["end"]):
-                        yield pa.RecordBatch.from_pylist([_parsed(record)], schema)
+                        rows.append(_parsed(record))
+                        size += len(record)
+                        if size > _BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, size = [], 0
+                    yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("url", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
-    return ranges.repartition("path", "start").mapInArrow(
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)  # named, so that ranges are not put together as small rows
+    return ranges.repartition(tasks).mapInArrow(
         run, "page_id long, record_type string, refers_to long, url string, payload_digest string, "
              "payload_bytes long, payload binary")
 
