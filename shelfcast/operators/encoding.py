@@ -7,10 +7,11 @@ join strategy chosen by adaptive execution from their measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import RunConfig
+from shelfcast.functions.joins import global_rank, lookup
 from shelfcast.functions.columns import segment_of
 from shelfcast.operators.panel import KEY
 
@@ -40,8 +41,7 @@ def time_split(panel: DataFrame, cfg: RunConfig) -> DataFrame:
 def rank_codes(df: DataFrame, column: str) -> DataFrame:
     """0-based rank of each distinct non-null value of ``column`` (code-point order)."""
     vals = df.where(F.col(column).isNotNull()).select(column).distinct()
-    return vals.select(column, (F.dense_rank().over(Window.orderBy(column)) - 1)
-                       .cast("int").alias(f"{column}_code"))
+    return global_rank(vals, [column], f"{column}_code")
 
 
 def label_encode(goods: DataFrame, columns=("spname", "unitname", "dept_name")) -> DataFrame:
@@ -96,30 +96,23 @@ def feature_dictionary(train_rows: DataFrame, categorical=CATEGORICAL_FIELDS,
     unseen index per categorical field; fields in name order, no holes."""
     fields = sorted(list(categorical) + list(numeric))
     order = {f: i for i, f in enumerate(fields)}
-    parts = []
-    for f in categorical:
-        seen = (train_rows.where(F.col(f).isNotNull()).select(F.col(f).cast("string").alias("value"))
-                .distinct().select(F.lit(f).alias("field"), "value", F.lit(0).alias("tail")))
-        parts.append(seen)
-        parts.append(train_rows.sparkSession.createDataFrame(
-            [(f, UNSEEN, 1)], "field string, value string, tail int"))
-    for f in numeric:
-        parts.append(train_rows.sparkSession.createDataFrame(
-            [(f, None, 0)], "field string, value string, tail int"))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    fo = F.element_at(F.create_map(*[x for f in fields for x in (F.lit(f), F.lit(order[f]))]),
-                      F.col("field"))
-    w = Window.orderBy(fo, "tail", "value")
-    return allp.select("field", "value", (F.row_number().over(w) - 1).cast("int").alias("index"))
+    seen = (train_rows.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value"), F.lit(0).alias("tail"))
+        for f in categorical]))).where("value is not null").distinct())
+    fixed = train_rows.sparkSession.createDataFrame(
+        [(f, UNSEEN, 1) for f in categorical] + [(f, None, 0) for f in numeric],
+        "field string, value string, tail int")
+    place = F.element_at(F.create_map(*[x for f in fields for x in (F.lit(f), F.lit(order[f]))]),
+                         F.col("field"))
+    entries = seen.unionByName(fixed).withColumn("place", place)
+    return global_rank(entries, ["place", "tail", "value"], "index").select("field", "value", "index")
 
 
 def index_value_encode(rows: DataFrame, dictionary: DataFrame, categorical=CATEGORICAL_FIELDS,
                        numeric=NUMERIC_FIELDS) -> DataFrame:
     """Parallel arrays of feature indexes and values per row, fields in name order.
 
-    Seen categorical values are equi-joined to the dictionary; the one index
+    Seen categorical values are looked up in the dictionary; the one index
     per numeric field and the unseen index per categorical field are read
     once (one small row per field) and used as literals.
     """
@@ -130,7 +123,7 @@ def index_value_encode(rows: DataFrame, dictionary: DataFrame, categorical=CATEG
     for f in categorical:
         seen = dictionary.where((F.col("field") == f) & (F.col("value") != UNSEEN)).select(
             F.col("value").alias(f"_v_{f}"), F.col("index").alias(f"_i_{f}"))
-        out = out.join(seen, out[f].cast("string") == seen[f"_v_{f}"], "left")
+        out = lookup(out.withColumn(f"_v_{f}", F.col(f).cast("string")), seen, f"_v_{f}")
     idx, val = [], []
     for f in fields:
         if f in categorical:

@@ -34,7 +34,8 @@ def find_gaps(panel: DataFrame, prices: DataFrame, rules: DataFrame, cfg: RunCon
     keys = series.select(*SERIES, F.inline(F.array(
         *[F.struct(F.lit(d).alias("date"), F.lit("past").alias("period")) for d in past],
         *[F.struct(F.lit(d).alias("date"), F.lit("future").alias("period")) for d in future])))
-    pan = panel.select(*KEY, F.col("sale_qty").alias("p_sale"), F.col("price").alias("p_price"))
+    pan = panel.where(F.col("date").between(F.lit(cfg.day(-lim)), F.lit(cfg.day(-1)))).select(
+        *KEY, F.col("sale_qty").alias("p_sale"), F.col("price").alias("p_price"))
     sched = price_schedule(rules, min(future), max(future)).select(
         *KEY, F.col("price_custom").alias("s_price"))
     j = keys.join(pan, KEY, "left").join(sched, KEY, "left")

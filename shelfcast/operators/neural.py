@@ -1,10 +1,11 @@
 """Data-parallel feed-forward regressor trained with parameter averaging.
 
-Each epoch broadcasts the current weights; every partition runs Adam over its
-own mini-batches and returns its updated weights with its row count and the
-validation loss of the incoming weights; the weights are averaged by rows.
-Only one small weight vector per partition reaches the driver.  This is the
-parallel SGD of Zinkevich et al. (2010) with Adam as the local optimiser.
+Each epoch broadcasts the current weights and Adam's moments; every partition
+runs Adam over its own mini-batches from there and returns its new state with
+its row count and the validation loss of the incoming weights.  The states are
+averaged by rows on the executors, so one small vector reaches the driver.
+This is the parallel SGD of Zinkevich et al. (2010) with Adam as the local
+optimiser.
 """
 
 from __future__ import annotations
@@ -63,21 +64,19 @@ def _grad(shape, theta, x, y, w):
     return np.concatenate([gw1.ravel(), gb1, gw2, [gb2]])
 
 
-def _local_epoch(shape, theta, x, y, w, lr, batch, seed):
-    rng = np.random.RandomState(seed)
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
+def _local_epoch(shape, state, steps, x, y, w, lr, batch, seed):
+    """One pass over a partition's rows; ``state`` stacks weights and both moments."""
+    theta, m, v = state
     b1, b2, eps = 0.9, 0.999, 1e-8
-    order = rng.permutation(len(x))
-    t = 0
+    order = np.random.RandomState(seed).permutation(len(x))
     for s in range(0, len(x), batch):
         idx = order[s:s + batch]
         g = _grad(shape, theta, x[idx], y[idx], w[idx])
-        t += 1
+        steps += 1
         m = b1 * m + (1 - b1) * g
         v = b2 * v + (1 - b2) * g * g
-        theta = theta - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
-    return theta
+        theta = theta - lr * (m / (1 - b1 ** steps)) / (np.sqrt(v / (1 - b2 ** steps)) + eps)
+    return np.stack([theta, m, v]), steps
 
 
 def train_network(rows: DataFrame, n_in: int, seed: int, epochs: int = 30, lr: float = 1e-3,
@@ -86,46 +85,44 @@ def train_network(rows: DataFrame, n_in: int, seed: int, epochs: int = 30, lr: f
     """``rows``: (x array<double>, y double, w double, is_val boolean).
 
     Early stopping with ``patience`` epochs on the validation loss; the rate is
-    cut by 10 after ``plateau`` flat epochs.  Returns the best weights.
+    cut by 10 after ``plateau`` flat epochs.  Returns the weights with the best
+    loss.  Rows are dealt out and sorted by their values, so the result does not
+    depend on the order or the batches in which they arrive.
     """
     shape = NetShape(n_in, n_hidden)
     theta = shape.init(seed)
+    state, steps = np.stack([theta, np.zeros_like(theta), np.zeros_like(theta)]), 0
     spark = rows.sparkSession
-    schema = T.StructType([T.StructField("theta", T.ArrayType(T.DoubleType())),
-                           T.StructField("n", T.LongType()),
-                           T.StructField("val_se", T.DoubleType()),
-                           T.StructField("val_w", T.DoubleType())])
-    best, best_loss, since, flat, history = theta.copy(), float("inf"), 0, 0, []
-    data = rows.cache()
-    for epoch in range(epochs):
-        bc = spark.sparkContext.broadcast((theta, lr, epoch))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    best, best_loss, since, flat, history = theta, float("inf"), 0, 0, []
+    data = (rows.select("x", "y", "w", "is_val", F.xxhash64("x", "y", "w", "is_val").alias("key"))
+            .repartition(parts, "key").sortWithinPartitions("key").cache())
+    for epoch in range(epochs + 1):  # the last pass only scores what the one before it learnt
+        sent = spark.sparkContext.broadcast((state, steps, lr, epoch))
 
         def run(batches):
-            th, rate, ep = bc.value
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.vstack(pdf["x"].to_numpy())
-                y = pdf["y"].to_numpy(dtype=float)
-                w = pdf["w"].to_numpy(dtype=float)
-                val = pdf["is_val"].to_numpy(dtype=bool)
-                pv = forward(shape, th, x[val]) if val.any() else np.zeros(0)
-                val_se = float((((pv - y[val]) ** 2) * w[val]).sum())
-                tr = ~val
-                new = (_local_epoch(shape, th, x[tr], y[tr], w[tr], rate, batch, seed + ep)
-                       if tr.any() else th)
-                yield pd.DataFrame({"theta": [new.tolist()], "n": [int(tr.sum())],
-                                    "val_se": [val_se], "val_w": [float(w[val].sum())]})
-        parts = data.mapInPandas(run, schema=schema).collect()
-        n_total = sum(p["n"] for p in parts)
-        if n_total > 0:
-            theta = sum(np.asarray(p["theta"]) * p["n"] for p in parts) / n_total
-        vw = sum(p["val_w"] for p in parts)
-        val_loss = sum(p["val_se"] for p in parts) / vw if vw else float("nan")
+            start, done, rate, ep = sent.value
+            pdf = pd.concat(list(batches) or [pd.DataFrame({"x": []})])
+            if len(pdf) == 0:
+                return
+            x = np.vstack(pdf["x"].to_numpy())
+            y, w = pdf["y"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float)
+            val = pdf["is_val"].to_numpy(dtype=bool)
+            loss = float((((forward(shape, start[0], x[val]) - y[val]) ** 2) * w[val]).sum())
+            new, after = _local_epoch(shape, start, done, x[~val], y[~val], w[~val], rate, batch, seed + ep)
+            n = int((~val).sum())
+            sums = np.concatenate([(new * n).ravel(), [n, after * n, loss, w[val].sum()]])
+            yield pd.DataFrame({"at": np.arange(len(sums)), "value": sums})
+        summed = (data.select("x", "y", "w", "is_val").mapInPandas(run, "at int, value double")
+                  .groupBy("at").agg(F.sum("value").alias("value")).toPandas().sort_values("at")["value"].to_numpy())
+        if not len(summed):
+            break
+        n_total, n_steps, loss, weight = summed[-4:]
+        val_loss = loss / weight if weight else float("nan")
         history.append((epoch, val_loss))
-        if val_loss < best_loss - 1e-9:
+        if val_loss < best_loss - 1e-9 or not weight:
             best_loss, since, flat = val_loss, 0, 0
-            best = theta.copy()
+            best = state[0]
         else:
             since += 1
             flat += 1
@@ -133,6 +130,8 @@ def train_network(rows: DataFrame, n_in: int, seed: int, epochs: int = 30, lr: f
                 lr, flat = lr * 0.1, 0
             if since >= patience:
                 break
+        if n_total:
+            state, steps = (summed[:-4] / n_total).reshape(3, -1), round(n_steps / n_total)
     data.unpersist()
     return shape, best, history
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from shelfcast.config import RunConfig
 from shelfcast.functions.columns import (aqi_level, canon_store, clean_spname,
                                          day_type_of_weekday, iso_weekday, nan_to_null,
                                          sunday_zero_weekday)
+from shelfcast.functions.joins import lookup
 from shelfcast.sources.ingest import KEY, conditions_clean, receipts_clean
 
 SERIES = ["storeid", "goodsid"]
@@ -78,15 +81,18 @@ def series_history(sales: DataFrame, cfg: RunConfig, start: dt.date, origin: dt.
     """
     n = (cfg.run_date - origin).days
     s = restrict_stores(in_dates(sales, start, cfg.run_date), cfg)
-    grouped = s.groupBy(*SERIES).agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            F.datediff("date", F.lit(origin)),
-            F.coalesce("sale_qty", F.lit(0.0))))).alias("m"))
-    idx = F.sequence(F.lit(0), F.lit(n - 1))
-    return grouped.select(
-        *SERIES,
-        F.transform(idx, lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0))).alias("y"),
-        F.transform(idx, lambda i: F.map_contains_key("m", i)).alias("obs"))
+    seen = s.groupBy(*SERIES).agg(F.collect_list(F.struct(
+        F.datediff("date", F.lit(origin)).alias("day"),
+        F.coalesce("sale_qty", F.lit(0.0)).alias("qty"))).alias("seen"))
+
+    @F.pandas_udf("y array<double>, obs array<boolean>")
+    def filled(days: pd.Series, quantities: pd.Series) -> pd.DataFrame:
+        y, obs = np.zeros((len(days), n)), np.zeros((len(days), n), bool)
+        for row, (day, quantity) in enumerate(zip(days, quantities)):
+            y[row, day], obs[row, day] = quantity, True
+        return pd.DataFrame({"y": list(y), "obs": list(obs)})
+
+    return seen.select(*SERIES, filled("seen.day", "seen.qty").alias("dense")).select(*SERIES, "dense.*")
 
 
 def dense_series(sales: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -154,7 +160,7 @@ def goods_dimension(goods: DataFrame, depts: DataFrame, cfg: RunConfig) -> DataF
     """Goods of the snapshot at ``T - snapshot_lag`` with department names.
 
     One row per goods: among its distinct rows the smallest deptid (null last)
-    wins.  The department tree is a fixed-size table and is broadcast.
+    wins.  The department tree is broadcast while it is small.
     """
     snap = cfg.snapshot_date
     g = goods.where(F.col("date") == F.lit(snap)).select(
@@ -168,7 +174,7 @@ def goods_dimension(goods: DataFrame, depts: DataFrame, cfg: RunConfig) -> DataF
          .agg(F.min(F.struct("name", "name_up1", "name_up2")).alias("d"))
          .select("deptid", F.col("d.name").alias("dept_name"),
                  F.col("d.name_up1").alias("dept_up1"), F.col("d.name_up2").alias("dept_up2")))
-    return best.join(F.broadcast(d), "deptid", "left").select(
+    return lookup(best, d, "deptid").select(
         "goodsid", "deptid", "keepdays", "spname", "unitname", "dept_name", "dept_up1",
         "dept_up2")
 
@@ -247,7 +253,7 @@ def campaign_days(rules: DataFrame, lo: dt.date | None = None, hi: dt.date | Non
              .select("campaign_type_en",
                      (F.dense_rank().over(_global_order("campaign_type_en")) - 1)
                      .cast("int").alias("campaign_code")))
-    return per_key.join(codes, "campaign_type_en", "left").select(
+    return lookup(per_key, codes, "campaign_type_en").select(
         *KEY, "n_campaigns", "campaign_type_en", "campaign_code")
 
 

@@ -52,7 +52,7 @@ def _padded(values, width: int):
     for i, v in enumerate(values):
         if v is None:
             continue
-        a = np.array([np.nan if x is None else x for x in v], dtype=np.float64)[:width]
+        a = np.asarray(v, dtype=np.float64)[:width]
         m[i, :len(a)] = a
     return m
 

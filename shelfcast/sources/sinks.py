@@ -8,14 +8,16 @@ restarted after a failure leaves each key once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``; rows are gathered by partition first,
+    so that a date gets a few files of good size and not one from every task."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -39,25 +41,41 @@ def publish_forecast(df: DataFrame, path: str, run_date: dt.date, time_create: d
     write_partitioned(out, path, ["run_date"])
 
 
-def upsert_by_date(spark, table_path: str, batch: DataFrame, key: list[str],
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists; storage errors are raised, not taken for a missing path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def merge_dates(spark: SparkSession, table_path: str, staging_path: str, dates: list[dt.date],
+                merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Replace the partitions ``dates`` of a table by ``merge(their stored rows)``.
+
+    ``merge`` gets None if there is no table yet.  Its result is first written to
+    ``staging_path``, which must be used for this one batch only.  A write that stops
+    half-way may have deleted partitions; a rerun then finds the finished copy there and
+    publishes it again instead of merging with a damaged table.  Returns the staged rows.
+    """
+    if not _exists(spark, f"{staging_path}/_SUCCESS"):
+        stored = None
+        if _exists(spark, table_path):
+            stored = spark.read.parquet(table_path).where(F.col("date").isin(dates))
+        merge(stored).write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    write_clean_table(staged, table_path)
+    return staged
+
+
+def upsert_by_date(spark: SparkSession, table_path: str, batch: DataFrame, key: list[str],
                    staging_path: str, insert_only: bool = False) -> None:
     """Merge ``batch`` into the date-partitioned table at ``table_path``.
 
     Only the date partitions the batch touches are read, merged (batch wins,
-    or only adds keys with ``insert_only``) and rewritten.  The merged rows are
-    first written to ``staging_path`` so the table is never read while it is
-    overwritten; rerunning the same batch gives the same table.
+    or only adds keys with ``insert_only``) and rewritten, as in ``merge_dates``;
+    rerunning the same batch gives the same table.
     """
     from shelfcast.operators.gaps import keyed_upsert
     dates = [r[0] for r in batch.select("date").distinct().collect()]
-    if not dates:
-        return
-    try:
-        existing = spark.read.parquet(table_path).where(F.col("date").isin(dates))
-    except Exception:
-        existing = None
-    cols = batch.columns
-    merged = batch if existing is None else keyed_upsert(existing.select(*cols), batch, key,
-                                                         insert_only)
-    merged.write.mode("overwrite").parquet(staging_path)
-    write_clean_table(spark.read.parquet(staging_path), table_path)
+    if dates:
+        merge_dates(spark, table_path, staging_path, dates, lambda stored: batch if stored is None else
+                    keyed_upsert(stored.select(*batch.columns), batch, key, insert_only))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.sources.ingest import KEY, sale_ingest
-from shelfcast.sources.sinks import write_partitioned
+from shelfcast.sources.sinks import merge_dates, write_partitioned
 from shelfcast.sources.tables import SCHEMAS
 
 CLEAN_COLUMNS = ["date", "storeid", "goodsid", "sale_qty", "updated_at"]
@@ -34,13 +34,6 @@ def sale_load_stream(spark: SparkSession, source_dir: str, files_per_trigger: in
             .parquet(source_dir))
 
 
-def _read_dates(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("date").isin(dates))
-    except Exception:
-        return None
-
-
 def store_day_totals(clean: DataFrame) -> DataFrame:
     """Per store and day over clean sales: total, goods sold, latest load."""
     return clean.groupBy("storeid", "date").agg(
@@ -61,13 +54,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path
     if not dates:
         clean.unpersist()
         return
-    existing = _read_dates(spark, table_path, dates)
-    both = clean if existing is None else clean.unionByName(existing.select(*CLEAN_COLUMNS))
-    merged = sale_ingest_keyed(both)
-    stage = os.path.join(staging_root, f"batch={batch_id}")
-    merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    write_partitioned(staged, table_path, ["date"])
+    staged = merge_dates(
+        spark, table_path, os.path.join(staging_root, f"batch={batch_id}"), dates,
+        lambda stored: sale_ingest_keyed(clean if stored is None else
+                                         clean.unionByName(stored.select(*CLEAN_COLUMNS))))
     if totals_path:
         write_partitioned(store_day_totals(staged), totals_path, ["date"])
     clean.unpersist()
