@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import RunConfig
+from shelfcast.operators import history, publishing
 from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
+from shelfcast.session import lasting_path
 from shelfcast.sources import ingest as I
+from shelfcast.sources.sinks import write_partitioned
 
 DEFAULT = RunConfig()
 UPSERT_CUTOFF = dt.datetime(2024, 12, 1)
@@ -602,3 +605,73 @@ def anchor_training_set(spark: SparkSession, root: str) -> DataFrame:
 def condition_windows(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.plans.features import condition_windows as cw
     return cw(_inputs(spark, root))
+
+
+# ---- published forecasts and history ----------------------------------------
+
+def forecast_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The lasting table of published forecasts after all runs in ``run_prediction``.
+
+    It is partitioned by run date; publishing a run date again replaces its partition."""
+    r = _inputs(spark, root)
+    path = lasting_path(spark, root, "forecasts")
+    write_partitioned(publishing.published_forecasts(r.raw("run_prediction"), r.raw("goods_snapshot"),
+                                                     r.raw("dept_snapshot")), path, ["date_cur"])
+    return spark.read.parquet(path).select("date_cur", "time_create", *I.KEY, "goodsname", "pred_sale_volume",
+                                           "model_param")
+
+
+def supply_gap(spark: SparkSession, root: str) -> DataFrame:
+    """What each run's forecast exceeds the purchase plan of that day by."""
+    return publishing.supply_gap(forecast_publish(spark, root), _inputs(spark, root).raw("purchase_plan"))
+
+
+def horizon_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """The direct prediction for each key and day that the purchase plans ask for."""
+    r = _inputs(spark, root)
+    return publishing.horizon_unpivot(r.raw("run_prediction"), r.raw("purchase_plan"))
+
+
+def segment_split(spark: SparkSession, root: str) -> DataFrame:
+    """Two years of the panel with the log target, workdays and weekends told apart."""
+    return history.segment_split(_inputs(spark, root).panel, DEFAULT.day(-730))
+
+
+def entity_lags(spark: SparkSession, root: str) -> DataFrame:
+    """The last seven values of goods by sales and of stores by till totals."""
+    r = _inputs(spark, root)
+    goods = history.entity_lags(r.sales, "goodsid", "sale_qty")
+    stores = history.entity_lags(I.receipts_clean(r.raw("receipt_daily")), "storeid", "payvalue")
+    return goods.select(F.lit("goods").alias("entity"), "*").union(stores.select(F.lit("store"), "*"))
+
+
+def goods_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity periods of each goods' department, shelf life and name."""
+    return history.goods_history(_inputs(spark, root).raw("goods_snapshot"))
+
+
+def campaign_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """How much each past campaign raised daily sales over the four weeks before it."""
+    r = _inputs(spark, root)
+    return history.campaign_uplift(I.promo_ingest(r.raw("promo_plan")).clean, r.sales)
+
+
+def forecast_error_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of forecast errors per day, over all goods and over each watch list.
+
+    The report rows behind it are kept by date in two lasting tables."""
+    watchlist = _inputs(spark, root).raw("goods_watchlist")
+    all_rows, watched = (lasting_path(spark, root, f"error-report-{x}") for x in ("all", "watched"))
+    write_partitioned(forecast_error_report(spark, root), all_rows, ["date"])
+    report = spark.read.parquet(all_rows)
+    listed = history.watched_rows(report, watchlist)
+    write_partitioned(listed, watched, ["date"])
+    return history.error_profile(report, listed)
+
+
+def refer_export(spark: SparkSession, root: str) -> DataFrame:
+    """The supplied fill weights, kept by date in a lasting table beside the fill values."""
+    rows = history.fill_weights(_inputs(spark, root).raw("fill_weight"))
+    path = lasting_path(spark, root, "fill-weights")
+    write_partitioned(rows, path, ["date"])
+    return spark.read.parquet(path).select(*rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -52,6 +53,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of table ``name`` made from the inputs in ``root``: the same on each run, so
+    that a rerun replaces what it wrote, and another for other inputs."""
+    inputs = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "tables", inputs, name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (written to the shared checkpoint folder)."""
     checkpoint_root(df.sparkSession)

@@ -53,6 +53,11 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("date_range", _S), ("campaign_type_en", _S),
                           ("campaign_nm_en", _S), ("effect_est", _F),
                           ("price_str", _S), ("rule_name", _S)),
+    "run_prediction": _schema(("date_cur", _D), ("storeid", _S), ("goodsid", _L), ("created_at", _TS),
+                              ("model_version", _S), ("pred_log", T.ArrayType(_F))),
+    "fill_weight": _schema(("date", _D), ("storeid", _S), ("goodsid", _L), ("vacancy_strategy", _S),
+                           ("refer_strategy", _S), ("weight", _S), ("threshold", _S)),
+    "goods_watchlist": _schema(("goodsid", _L), ("list_name", _S)),
 }
 
 TABLES = tuple(SCHEMAS)

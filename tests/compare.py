@@ -25,7 +25,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
