@@ -16,7 +16,7 @@ from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
 from shelfcast.session import lasting_path
 from shelfcast.sources import ingest as I
-from shelfcast.sources.sinks import write_partitioned
+from shelfcast.sources.sinks import write_clean_table, write_partitioned, write_quarantine
 
 DEFAULT = RunConfig()
 UPSERT_CUTOFF = dt.datetime(2024, 12, 1)
@@ -28,20 +28,37 @@ def _inputs(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Run
 
 # ---- ingestion -------------------------------------------------------------
 
+def _kept(spark: SparkSession, root: str, name: str, clean: DataFrame) -> DataFrame:
+    """``clean`` as read back from its lasting table, which is partitioned by date."""
+    path = lasting_path(spark, root, name)
+    write_clean_table(clean, path)
+    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
 def sale_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return I.sale_ingest(_inputs(spark, root).raw("sale_daily")).clean
+    """Clean daily sales, kept by date; quarantined rows are kept beside them with a reason."""
+    loaded = I.sale_ingest(_inputs(spark, root).raw("sale_daily"))
+    write_quarantine(loaded.quarantine, lasting_path(spark, root, "sales-quarantine"), DEFAULT.run_date)
+    return _kept(spark, root, "sales", loaded.clean)
 
 
 def price_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return I.price_ingest(_inputs(spark, root).raw("price_daily")).clean
+    """Clean shelf prices, kept by date; quarantined rows are kept beside them with a reason."""
+    loaded = I.price_ingest(_inputs(spark, root).raw("price_daily"))
+    write_quarantine(loaded.quarantine, lasting_path(spark, root, "prices-quarantine"), DEFAULT.run_date)
+    return _kept(spark, root, "prices", loaded.clean)
 
 
 def purchase_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return I.purchase_ingest(_inputs(spark, root).raw("purchase_daily"))
+    """Deliveries, one row per key, kept by date."""
+    return _kept(spark, root, "purchases", I.purchase_ingest(_inputs(spark, root).raw("purchase_daily")))
 
 
 def promo_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return I.promo_ingest(_inputs(spark, root).raw("promo_plan")).clean.select(
+    """Typed promotion rules; those with a malformed or reversed range are kept with a reason."""
+    loaded = I.promo_ingest(_inputs(spark, root).raw("promo_plan"))
+    write_quarantine(loaded.quarantine, lasting_path(spark, root, "rules-quarantine"), DEFAULT.run_date)
+    return loaded.clean.select(
         "promo_id", "storeid", "goodsid", "start_date", "end_date", "campaign_type_en",
         "effect_est", "price_ordinary", "price_custom", "price_ok")
 
@@ -310,7 +327,7 @@ def sale_upsert(spark: SparkSession, root: str) -> DataFrame:
     then the later loads merged into it: only the date partitions the batch
     touches are rewritten, and rerunning the merge gives the same table."""
     from shelfcast.session import scratch_path
-    from shelfcast.sources.sinks import upsert_by_date, write_clean_table
+    from shelfcast.sources.sinks import upsert_by_date
     raw = _inputs(spark, root).raw("sale_daily")
     cut = F.lit(UPSERT_CUTOFF)
     existing = I.sale_ingest(raw.where(F.col("updated_at") < cut)).clean
@@ -455,12 +472,11 @@ def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     under the run name and day and the validation rows are scored by the
     models loaded back from there."""
     from shelfcast.operators import models as M
-    from shelfcast.session import scratch_path
     r = _inputs(spark, root)
     frame = _training_frame(r)
     spec = M.light("boosted_trees")
     fitted = M.fit_per_segment(frame, spec, DEFAULT.seed)
-    paths = fitted.save(scratch_path(spark, "models"), "boosted_trees", DEFAULT.run_date)
+    paths = fitted.save(lasting_path(spark, root, "models"), "boosted_trees", DEFAULT.run_date)
     return M.validation_predictions(M.FittedModels.load(spec, paths), frame)
 
 
@@ -498,11 +514,9 @@ def select_rounds(spark: SparkSession, root: str) -> DataFrame:
     frame = _training_frame(r)
     fitted, curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed,
                                     max_rounds=60, patience=10)
-    from shelfcast.session import scratch_path
-    from shelfcast.sources.sinks import write_partitioned
     side = spark.createDataFrame(curve, "segment string, round int, error double, chosen boolean")
     write_partitioned(side.withColumn("run_date", F.lit(DEFAULT.run_date)),
-                      scratch_path(spark, "boosting-rounds"), ["run_date"])
+                      lasting_path(spark, root, "boosting-rounds"), ["run_date"])
     return M.validation_predictions(fitted, frame)
 
 
@@ -538,11 +552,9 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     """Backtest job: forecasts and validation metrics are written to run-date
     partitions of their tables (a rerun replaces them); returns the forecasts."""
     from shelfcast.plans.direct import direct_forecast
-    from shelfcast.session import scratch_path
-    from shelfcast.sources.sinks import write_partitioned
     r = _inputs(spark, root)
     pred, metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
-    out = scratch_path(spark, "direct-forecast")
+    out = lasting_path(spark, root, "direct-forecast")
     stamp = F.lit(DEFAULT.run_date).alias("run_date")
     write_partitioned(metrics.select("*", stamp), f"{out}/metrics", ["run_date"])
     write_partitioned(pred.select("*", stamp), f"{out}/forecast", ["run_date"])
@@ -558,9 +570,7 @@ def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     forecasts replace the run-date partition of the forecast table, so a
     restarted run leaves each key once.  Returns the published rows."""
     from shelfcast.plans.recursive import recursive_forecast
-    from shelfcast.session import scratch_path
-    from shelfcast.sources.sinks import write_partitioned
-    out = scratch_path(spark, "recursive-forecast")
+    out = lasting_path(spark, root, "recursive-forecast")
     pred = recursive_forecast(_inputs(spark, root), model_dir=f"{out}/models")
     write_partitioned(pred.select("*", F.lit(DEFAULT.run_date).alias("run_date")),
                       f"{out}/forecast", ["run_date"])
@@ -585,8 +595,7 @@ def gap_fill_export(spark: SparkSession, root: str) -> DataFrame:
     """Fill values per gap and strategy, appended to the run-date partition of
     the export table (a rerun replaces it); returns the exported rows."""
     from shelfcast.plans.gapfill import export_fill_values, fill_values
-    from shelfcast.session import scratch_path
-    out = scratch_path(spark, "gap-fill-export")
+    out = lasting_path(spark, root, "gap-fill-export")
     export_fill_values(fill_values(_inputs(spark, root)), out, DEFAULT)
     return (spark.read.parquet(out).where(F.col("run_date") == F.lit(DEFAULT.run_date))
             .drop("run_date"))

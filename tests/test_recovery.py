@@ -66,3 +66,19 @@ def test_a_failed_read_leaves_the_table_alone(spark, table, tmp_path, kind):
         file.write(whole)
     _apply(kind, spark, table, tmp_path)
     assert _rows(spark, table) == MERGED
+
+
+@pytest.mark.parametrize("name, key", [
+    ("sale_ingest", KEY), ("forecast_publish", ["date_cur", *KEY]), ("gap_fill_export", None)])
+def test_a_job_run_twice_leaves_one_table(spark, name, key):
+    from shelfcast.plans import queries
+    from shelfcast.session import checkpoint_root
+    from tests.conftest import data_root
+    root, tables = data_root("sf0.001"), os.path.join(checkpoint_root(spark).removeprefix("file:"), "tables")
+    first = getattr(queries, name)(spark, root).count()
+    folders = {(a, d) for a in os.listdir(tables) for d in os.listdir(os.path.join(tables, a))}
+    again = getattr(queries, name)(spark, root)
+    assert again.count() == first > 0
+    assert folders == {(a, d) for a in os.listdir(tables) for d in os.listdir(os.path.join(tables, a))}
+    if key:
+        assert again.select(*key).distinct().count() == first
