@@ -44,6 +44,29 @@ SELECT f.date_cur, f.storeid, f.goodsid, count(*) AS n_days, sum(pred_sale_volum
        greatest(sum(pred_sale_volume) - coalesce(sum(q), 0), 0) AS shortfall
 FROM published f LEFT JOIN planned p USING (date_cur, storeid, goodsid, date) GROUP BY ALL"""
 
+PUBLISHED_FORECAST_ACCURACY = f"""WITH {PUBLISHED_CTE}, {CLEAN_SALES_CTE},
+logs AS (SELECT date, storeid, goodsid, CASE WHEN sale_qty > 0 THEN ln(1 + sale_qty) ELSE 0 END AS y
+         FROM clean_sales),
+scored AS (
+  SELECT p.*, p.date - p.date_cur AS lead, coalesce(s.y, 0) AS a,
+         CASE WHEN p.date - p.date_cur < 7 THEN coalesce(w1.y, 0) + coalesce(w2.y, 0) + coalesce(w3.y, 0)
+              + coalesce(w4.y, 0) ELSE 0 END / 4 AS b
+  FROM published p
+  LEFT JOIN logs s ON s.date = p.date AND s.storeid = p.storeid AND s.goodsid = p.goodsid
+  LEFT JOIN logs w1 ON w1.date = p.date - 7 AND w1.storeid = p.storeid AND w1.goodsid = p.goodsid
+  LEFT JOIN logs w2 ON w2.date = p.date - 14 AND w2.storeid = p.storeid AND w2.goodsid = p.goodsid
+  LEFT JOIN logs w3 ON w3.date = p.date - 21 AND w3.storeid = p.storeid AND w3.goodsid = p.goodsid
+  LEFT JOIN logs w4 ON w4.date = p.date - 28 AND w4.storeid = p.storeid AND w4.goodsid = p.goodsid
+  WHERE p.date <= (SELECT max(date) FROM clean_sales)),
+shelf AS (SELECT date + 2 AS date_cur, goodsid, min(keepdays) AS keepdays FROM goods_snapshot GROUP BY ALL),
+errors AS (
+  SELECT regexp_replace(model_param, '#[^#]*$', '') AS model_version, lead, a - ln(1 + pred_sale_volume) AS e,
+         a - ln(1 + least(exp(b) - 1, 1e7)) AS e0, CASE WHEN keepdays < 3 THEN 1.25 ELSE 1 END AS w
+  FROM scored LEFT JOIN shelf USING (date_cur, goodsid))
+SELECT model_version, CAST(lead AS INT) AS lead, count(*) AS n_keys, avg(e * e) AS mse,
+       sqrt(sum(w * e * e) / sum(w)) AS nwrmsle, avg(e0 * e0) AS baseline_mse
+FROM errors GROUP BY ALL"""
+
 HORIZON_UNPIVOT = f"""WITH {PREDICTIONS_CTE},
 asked AS (SELECT DISTINCT date_cur, upper(trim(storeid)) AS storeid, goodsid, date FROM purchase_plan
           WHERE date >= date_cur)

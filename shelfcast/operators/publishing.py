@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import canon_store, nan_to_null, restore_target
+from shelfcast.functions.columns import MAX_FORECAST, canon_store, log_target, nan_to_null, restore_target
 from shelfcast.functions.joins import lookup
+from shelfcast.operators.baseline import WEEKS
 from shelfcast.operators.panel import KEY, SERIES
 
 
@@ -65,3 +68,33 @@ def supply_gap(forecasts: DataFrame, plan: DataFrame) -> DataFrame:
                 F.coalesce(F.sum("planned"), F.lit(0.0)).alias("planned_qty"),
                 F.count("planned").alias("n_planned_days")))
     return out.withColumn("shortfall", F.greatest(F.col("forecast_qty") - F.col("planned_qty"), F.lit(0.0)))
+
+
+def forecast_accuracy(forecasts: DataFrame, sales: DataFrame, goods: DataFrame) -> DataFrame:
+    """Errors in log space of published forecasts, per model version and days ahead, beside those
+    of the weekday mean that each run could have published for its first seven days.
+
+    Only days up to the last one with sales are scored; a key without a sale sold nothing.
+    Each forecast asks for its own day and the same weekday of the weeks before the run, so one
+    join with the sales serves both the actual value and the weekday mean.
+    """
+    sold = sales.groupBy(*KEY).agg(F.max(log_target("sale_qty")).alias("sold"))
+    scored = (forecasts.where(F.col("date") <= F.lit(sales.agg(F.max("date")).first()[0]))
+              .withColumn("lead", F.datediff("date", "date_cur")))
+    weeks = F.when(F.col("lead") < 7, F.sequence(F.lit(0), F.lit(WEEKS))).otherwise(F.array(F.lit(0)))
+    asked = scored.select("date_cur", *SERIES, "lead", "model_param", "pred_sale_volume", F.explode(weeks).alias("week")
+                          ).withColumn("date", F.expr("date_add(date_cur, lead - 7 * week)"))
+    total = F.sum(F.when(F.col("week") > 0, F.col("sold")))
+    rows = (asked.join(sold, KEY, "left").groupBy("date_cur", *SERIES, "lead", "model_param", "pred_sale_volume")
+            .agg(F.coalesce(F.max(F.when(F.col("week") == 0, F.col("sold"))), F.lit(0.0)).alias("actual"),
+                 F.least(F.coalesce(total, F.lit(0.0)) / WEEKS, F.lit(math.log1p(MAX_FORECAST))).alias("baseline")))
+    weight = F.when(F.min("keepdays") < 3, 1.25).otherwise(1.0)
+    weights = goods.groupBy(F.date_add("date", 2).alias("date_cur"), "goodsid").agg(weight.alias("weight"))
+    error = F.pow(F.col("actual") - F.log1p("pred_sale_volume"), 2)
+    weight = F.coalesce("weight", F.lit(1.0))
+    # The parameter ends with "#" and a date of ten characters.
+    version = F.expr("left(model_param, length(model_param) - 11)")
+    return (rows.join(weights, ["date_cur", "goodsid"], "left").groupBy(version.alias("model_version"), "lead")
+            .agg(F.count("*").alias("n_keys"), F.avg(error).alias("mse"),
+                 F.sqrt(F.sum(weight * error) / F.sum(weight)).alias("nwrmsle"),
+                 F.avg(F.pow(F.col("actual") - F.col("baseline"), 2)).alias("baseline_mse")))

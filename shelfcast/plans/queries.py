@@ -630,6 +630,12 @@ def forecast_publish(spark: SparkSession, root: str) -> DataFrame:
                                            "model_param")
 
 
+def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far published forecasts were from the sales that came in, beside the weekday mean."""
+    r = _inputs(spark, root)
+    return publishing.forecast_accuracy(forecast_publish(spark, root), r.sales, r.raw("goods_snapshot"))
+
+
 def supply_gap(spark: SparkSession, root: str) -> DataFrame:
     """What each run's forecast exceeds the purchase plan of that day by."""
     return publishing.supply_gap(forecast_publish(spark, root), _inputs(spark, root).raw("purchase_plan"))
