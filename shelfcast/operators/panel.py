@@ -62,6 +62,12 @@ def daily_panel(prices: DataFrame, sales: DataFrame, purchases: DataFrame,
         F.coalesce("purchase_qty", F.lit(0.0)).alias("purchase_qty"))
 
 
+def with_rows(panel: DataFrame, rows: DataFrame) -> DataFrame:
+    """The panel and those of ``rows`` whose key it lacks; what they don't have is null."""
+    missing = rows.join(panel.select(*KEY), KEY, "left_anti")
+    return panel.unionByName(missing, allowMissingColumns=True)
+
+
 def history_start(sales: DataFrame, cfg: RunConfig) -> dt.date:
     """First day of the dense history: the later of ``T-history`` and the
     earliest clean sale in the window (a single scalar aggregate)."""

@@ -34,12 +34,15 @@ N_ANCHORS = 10
 
 # ---- lags along a spine ----------------------------------------------------
 
-def segment_spine(panel: DataFrame) -> DataFrame:
-    """Distinct panel dates numbered within their segment (a fixed-size table)."""
+def segment_spine(panel: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """Distinct panel dates numbered within their segment (a fixed-size table).
+
+    Days from ``run_date`` on share one number, so that each of them sees the same last
+    known days."""
     d = panel.select("date").distinct().select("date", segment_of("date").alias("segment"))
+    known = F.col("date") if run_date is None else F.least("date", F.lit(run_date))
     return d.select("date", "segment",
-                    F.row_number().over(Window.partitionBy("segment").orderBy("date"))
-                    .alias("seg_idx"))
+                    F.dense_rank().over(Window.partitionBy("segment").orderBy(known)).alias("seg_idx"))
 
 
 def segment_lags_wide(panel: DataFrame, cfg: RunConfig,
@@ -50,7 +53,7 @@ def segment_lags_wide(panel: DataFrame, cfg: RunConfig,
     in the same segment, 0 if the series has no row there; rows on the first n
     spine dates of a segment are dropped.
     """
-    spine = F.broadcast(segment_spine(panel))
+    spine = F.broadcast(segment_spine(panel, cfg.run_date))
     j = panel.join(spine, "date", "inner")
     n_max = max(cfg.workday_lags, cfg.weekend_lags)
     w = Window.partitionBy(*SERIES, "segment").orderBy("seg_idx")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import RunConfig
 from shelfcast.operators import panel as P
@@ -62,6 +64,25 @@ class RunInputs:
     def conditions(self) -> DataFrame:
         return P.store_conditions(self.raw("weather_daily"), self.raw("holiday_calendar"))
 
+    @cached_property
+    def conditions_known(self) -> DataFrame:
+        """What the run knows of each store's weather: observed before the run date, forecast after."""
+        return P.conditions_timeline(self.raw("weather_daily"), self.raw("condition_forecast"), self.cfg)
+
+    @cached_property
+    def holidays(self) -> list[dt.date]:
+        """Holidays of the run's period; the calendar has one row a day."""
+        days = P.in_dates(self.raw("holiday_calendar"), self.cfg.history_start, self.cfg.day(self.cfg.horizon))
+        return [r.date for r in days.where("holiday_bylaw not in ('Ordinary_day', 'Makeup_workday')").select("date").distinct().collect()]
+
+    def with_store_days(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the weather of their store and day, and the till totals of the day before;
+        for days after the run date these are the totals of the last closed day."""
+        closed = P.receipt_features(P.in_dates(self.raw("receipt_daily"), None, self.cfg.run_date))
+        return (rows.join(self.conditions_known.drop("source"), ["storeid", "date"], "left")
+                .withColumn("_day", F.least("date", F.lit(self.cfg.run_date)))
+                .join(closed.withColumnRenamed("date", "_day"), ["storeid", "_day"], "left").drop("_day"))
+
     @cached_property
     def goods(self) -> DataFrame:
         return P.goods_dimension(self.raw("goods_snapshot"), self.raw("dept_snapshot"), self.cfg)

@@ -456,7 +456,7 @@ def report_format(spark: SparkSession, root: str) -> DataFrame:
 
 def _training_frame(r: RunInputs) -> DataFrame:
     from shelfcast.operators.models import training_frame
-    return training_frame(r.panel, r.goods, r.cfg).cache()
+    return training_frame(r.panel, r.goods, r.cfg, r.holidays).cache()
 
 
 def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
