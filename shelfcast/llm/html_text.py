@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from os.path import commonprefix
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -40,27 +41,45 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
 _NAME = re.compile(r"[^a-z0-9]+")
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of a page.  Elements are numbered as they begin, so those inside have the
+    numbers up to ``last``."""
+    tag: str
+    number: int
+    around: Element | None  # the innermost block element that holds it
+    path: int  # the same for all elements with equal tags and names from the root on
+    skipped: bool
+    in_article: bool
+    last: float = inf
+    holds_blocks: bool = False
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
+    element: Element
     text: str
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text with their paths from the root; leaves out what
-    ``SKIPPED`` and ``SKIPPED_NAMES`` mark."""
+    """Collects a page's blocks of text with the elements around them; leaves out what
+    ``SKIPPED`` and ``SKIPPED_NAMES`` mark.  The work is in proportion to the page, however
+    deep its elements are nested."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, name in paths, number, skipped
+        self.open = [Element("", 0, None, 0, False, False)]
+        self.open_tags, self.paths = Counter(), {}
         self.count, self.parts, self.blocks = 0, [], []
 
+    def innermost_block(self) -> Element:
+        top = self.open[-1]
+        return top if top.tag in BLOCKS or top.around is None else top.around
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            outer = [e for e in self.open if e[0] in BLOCKS]
-            self.blocks.append(Block(tuple(e[1] for e in outer), tuple(e[2] for e in outer), text))
+            self.blocks.append(Block(self.innermost_block(), text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -68,25 +87,30 @@ class _Blocks(HTMLParser):
             self.leave("p")
             if tag == "body":
                 self.leave("head")
-            if tag == "li" and self.open[-1][0] == "li":
-                self.open.pop()
+            if tag == "li" and self.open[-1].tag == "li":
+                self.leave("li")
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         named = dict(attrs)
         names = set(_NAME.split(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
-        in_article = any(e[0] in ("article", "main") for e in self.open)
-        skipped = (self.open[-1][3] or tag in SKIPPED or tag == "header" and not in_article
+        top, around = self.open[-1], self.innermost_block()
+        skipped = (top.skipped or tag in SKIPPED or tag == "header" and not top.in_article
                    or tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names))
         self.count += 1
-        label = ".".join([tag, *sorted(n for n in names if n)])
-        self.open.append((tag, label, self.count, skipped))
+        step = around.path, tag, *sorted(n for n in names if n)
+        self.open.append(Element(tag, self.count, around, self.paths.setdefault(step, len(self.paths) + 1), skipped,
+                                 top.in_article or tag in ("article", "main")))
+        self.open_tags[tag] += 1
 
     def leave(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        """Ends the innermost open element with this tag, if there is one, and all inside it."""
+        while self.open_tags[tag]:
+            ended = self.open.pop()
+            ended.last = self.count
+            self.open_tags[ended.tag] -= 1
+            if ended.tag == tag:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,7 +119,7 @@ class _Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][3]:
+        if not self.open[-1].skipped:
             self.parts.append(data)
 
 
@@ -121,21 +145,23 @@ def main_text(html: str | None) -> str:
     if not found:
         return ""
     sums = defaultdict(lambda: np.zeros(3))
-    for block in found:
-        sums[block.path] += len(block.text), len(_PUNCTUATION.findall(block.text)), 1
-    ratios = np.array([sums[b.path][:2] / sums[b.path][2] for b in found]) + (0, 1)
+    for element, text in found:
+        sums[element.path] += len(text), len(_PUNCTUATION.findall(text)), 1
+    ratios = np.array([sums[b.element.path][:2] / sums[b.element.path][2] for b in found]) + (0, 1)
     kernel = np.array([0.25, 0.5, 0.25])
     smooth = np.stack([np.convolve(np.pad(r, 1, "edge"), kernel, "valid") for r in ratios.T])
-    fused = np.sqrt(smooth[0] * smooth[1])
     scores = defaultdict(float)
-    for block, score in zip(found, fused):
-        scores[block.path] = max(scores[block.path], score)
+    for (element, _), score in zip(found, np.sqrt(smooth[0] * smooth[1])):
+        scores[element.path] = max(scores[element.path], score)
+        outer = element.around
+        while outer and not outer.holds_blocks:
+            outer.holds_blocks, outer = True, outer.around
     limit = THRESHOLD * max(scores.values())
-    holders = {e for b in found for e in b.elements[:-1]}
-    content = [b.elements if b.elements[-1:] and b.elements[-1] in holders else b.elements[:-1]
-               for b in found if scores[b.path] >= limit]
-    around = commonprefix(content)
-    return "\n".join(b.text for b in found if b.elements[: len(around)] == around)
+    content = [e if e.holds_blocks or e.around is None else e.around for e, _ in found if scores[e.path] >= limit]
+    article, last = min(content, key=lambda e: e.number), max(e.number for e in content)
+    while article.last < last:
+        article = article.around
+    return "\n".join(text for element, text in found if article.number <= element.number <= article.last)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -82,18 +83,19 @@ def scan_text(text: str | None) -> tuple:
     """The row that ``scan`` returns for one text."""
     words = _WORD.findall((text or "").encode().lower().decode())
     joined = f" {' '.join(words)} "
+    # A space stands before each word, so the spaces up to a place number its word.
+    spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == ord(" "))
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = joined.find(f" {phrase} ")
         while at >= 0:
-            places.append(joined.count(" ", 0, at))
+            places.append(int(np.searchsorted(spaces, at)))
             base.add(label)
             at = joined.find(f" {phrase} ", at + 1)
     spans, score = [], float(bool(places))
     for notice, start, end, errors in find_notices(joined):
-        first = joined.count(" ", 0, start + 1) - 1
-        spans.append({"label": NOTICES[notice], "first_word": max(first, 0),
-                      "last_word": joined.count(" ", 0, end) - 1, "errors": errors})
+        spans.append({"label": NOTICES[notice], "first_word": max(int(np.searchsorted(spaces, start, "right")) - 1, 0),
+                      "last_word": int(np.searchsorted(spaces, end)) - 1, "errors": errors})
         score = max(score, 1 - errors / len(notice))
     labels = base | {s["label"] for s in spans}
     return (len(words), len(places), min(places, default=None), max(places, default=None),

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import pytest
 
@@ -27,6 +28,12 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_deep_page_takes_linear_time():
+    started = time.process_time()
+    assert html_text.main_text("<div>text, " * 50_000).count("\n") == 49_999
+    assert time.process_time() - started < 30
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, PAGE, "x"), (1, "u", None, "x"), (None, "u", "<p>é</p>", "x")],
                                   "page_id long, url string, html string, text string")
