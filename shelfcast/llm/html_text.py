@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -23,63 +22,69 @@ BLOCKS = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements that never hold an article's text.
-SKIPPED = frozenset(
-    "aside button footer form head iframe menu nav noscript object script select style svg template "
-    "textarea title".split())
+#: Elements whose text is never shown as text.
+UNSEEN = frozenset(
+    "button iframe noscript object script select style svg template textarea title".split())
 
-#: Words in a class, id or role that mark the same.
-SKIPPED_NAMES = frozenset(
+#: Elements that stand beside an article.
+BESIDE = frozenset("aside footer form head header menu nav".split())
+
+#: Words in a class, id or role that mark the same as ``BESIDE``.
+BESIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
     "menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored "
     "subscribe".split())
 
-#: A path is content if its score reaches this share of the best one.
-THRESHOLD = 0.2
+#: Elements that set their text apart from the text around them.
+DIVISIONS = frozenset("address article details div fieldset form main".split())
+
+#: A path is content if it reaches this share of the score that half of the text has.
+THRESHOLD = 0.4
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
 _NAME = re.compile(r"[^a-z0-9]+")
+_HEADING = re.compile("h[1-6]")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of a page.  Elements are numbered as they begin, so those inside have the
-    numbers up to ``last``."""
+    """An element of a page; ``path``, ``article`` and ``mark`` are 0 where there is none."""
     tag: str
-    number: int
     around: Element | None  # the innermost block element that holds it
     path: int  # the same for all elements with equal tags and names from the root on
-    skipped: bool
-    in_article: bool
-    last: float = inf
-    holds_blocks: bool = False
+    article: int  # the path of the innermost article or main element
+    mark: int  # the innermost element that may stand beside the article
+    division: int  # the innermost element that sets its text apart
+    unseen: bool = False
+    in_link: bool = False
 
 
 class Block(NamedTuple):
     element: Element
     text: str
+    unlinked: int  # characters outside links
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text with the elements around them; leaves out what
-    ``SKIPPED`` and ``SKIPPED_NAMES`` mark.  The work is in proportion to the page, however
-    deep its elements are nested."""
+    """Collects a page's blocks of text with the elements around them.  The work is in
+    proportion to the page, however deep its elements are nested."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", 0, None, 0, False, False)]
+        self.open = [Element("", None, 0, 0, 0, 0)]
         self.open_tags, self.paths = Counter(), {}
-        self.count, self.parts, self.blocks = 0, [], []
+        self.articles = {}  # path of an article or main element -> its tag, the one around it
+        self.marks = [("", 0)]  # tag and outer mark
+        self.count, self.parts, self.found = 0, [], []
 
     def innermost_block(self) -> Element:
         top = self.open[-1]
         return top if top.tag in BLOCKS or top.around is None else top.around
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts = []
-        if text:
-            self.blocks.append(Block(self.innermost_block(), text))
+        if self.parts:
+            self.found.append((self.innermost_block(), self.parts))
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -90,25 +95,36 @@ class _Blocks(HTMLParser):
             if tag == "li" and self.open[-1].tag == "li":
                 self.leave("li")
         elif tag == "br":
-            self.parts.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
             return
         named = dict(attrs)
         names = set(_NAME.split(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
         top, around = self.open[-1], self.innermost_block()
-        skipped = (top.skipped or tag in SKIPPED or tag == "header" and not top.in_article
-                   or tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names))
         self.count += 1
         step = around.path, tag, *sorted(n for n in names if n)
-        self.open.append(Element(tag, self.count, around, self.paths.setdefault(step, len(self.paths) + 1), skipped,
-                                 top.in_article or tag in ("article", "main")))
+        path = self.paths.setdefault(step, len(self.paths) + 1)
+        marking = names & BESIDE_NAMES | {tag} & BESIDE
+        if tag == "header" and top.article:
+            marking = names & BESIDE_NAMES - {"header"}  # an article's own header has its title
+        article, mark = top.article, top.mark
+        if tag in ("article", "main"):
+            if not marking:  # a comment may be an article element, too
+                self.articles[path] = tag, article
+                article = path
+        elif marking and tag not in ("html", "body"):
+            self.marks.append((tag, mark))
+            mark = len(self.marks) - 1
+        self.open.append(Element(
+            tag, around, path, article, mark, self.count if tag in DIVISIONS else top.division,
+            top.unseen or tag in UNSEEN,
+            tag == "a" and "href" in named or tag not in BLOCKS and top.in_link))
         self.open_tags[tag] += 1
 
     def leave(self, tag: str) -> None:
         """Ends the innermost open element with this tag, if there is one, and all inside it."""
         while self.open_tags[tag]:
             ended = self.open.pop()
-            ended.last = self.count
             self.open_tags[ended.tag] -= 1
             if ended.tag == tag:
                 return
@@ -119,49 +135,89 @@ class _Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skipped:
-            self.parts.append(data)
+        top = self.open[-1]
+        if not top.unseen:
+            self.parts.append((data, top))
+
+
+def _blocks(page: _Blocks) -> list[Block]:
+    """The blocks of a page in order, without what stands beside the article; white space in
+    a block is one space."""
+    out = []
+    for element, parts in page.found:
+        parts = [(data, e.in_link) for data, e in parts if not e.mark]
+        text = " ".join("".join(data for data, _ in parts).split())
+        if text:
+            out.append(Block(element, text, len(" ".join("".join(d for d, link in parts if not link).split()))))
+    return out
 
 
-def blocks(html: str | None) -> list[Block]:
-    """The blocks of a page in order; white space in a block is one space."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+def _content(found: list[Block]) -> list[bool]:
+    """Whether each block is content, by the ratios of its path."""
+    sums = defaultdict(lambda: np.zeros(3))
+    heading = [_HEADING.fullmatch(b.element.tag) is not None for b in found]
+    for (element, text, unlinked), head in zip(found, heading):
+        if not head:
+            sums[element.path] += unlinked, len(_PUNCTUATION.findall(text)), 1
+    if not any(s[0] for s in sums.values()):
+        return [True] * len(found)
+    scores = {path: np.sqrt(n / rows * (marks / rows + 1)) for path, (n, marks, rows) in sums.items()}
+    half, usual = sum(s[0] for s in sums.values()) / 2, 0.0
+    for path in sorted(scores, key=scores.get, reverse=True):
+        usual, half = scores[path], half - sums[path][0]
+        if half <= 0:
+            break
+    own = [not head and scores[b.element.path] >= THRESHOLD * usual for b, head in zip(found, heading)]
+    divisions = {b.element.division for b, o in zip(found, own) if o}
+    content = [o or not head and b.element.division in divisions and 2 * b.unlinked > len(b.text)
+               for b, o, head in zip(found, own, heading)]
+    below = [False] * 7  # for each rank of heading, whether content follows before the next such heading
+    for i in range(len(found) - 1, -1, -1):
+        if heading[i]:
+            rank = int(found[i].element.tag[1])
+            content[i] = below[rank]
+            below[rank:] = [False] * (7 - rank)
+        elif content[i]:
+            below = [True] * 7
+    return content
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block.
 
-    For each path of tags from the root, the characters and the punctuation marks of its
-    blocks are summed up and divided by the number of blocks.  Both ratios are smoothed over
-    neighbouring blocks, so that a short line between long ones counts with them, and
-    multiplied.  The paths that reach the threshold hold the content; the innermost element
-    around all their blocks is the article, and all its blocks are returned.
+    For each path of tags from the root, the characters outside links and the punctuation
+    marks of its blocks are divided by the number of blocks and multiplied.  Paths that reach
+    the threshold are content by themselves; a block gets nothing from its neighbours' length.
+    Short lines, such as list items, count with content in the same division, and headings
+    with the content below them.  If one article or main element has most of the content,
+    only its blocks and its title are returned.
+
+    Elements marked as menus, comments and the like are left out first.  Unmarked comments that read like the article and stand beside it are told apart
+    only by an article or main element.
     """
-    found = blocks(html)
-    if not found:
-        return ""
-    sums = defaultdict(lambda: np.zeros(3))
-    for element, text in found:
-        sums[element.path] += len(text), len(_PUNCTUATION.findall(text)), 1
-    ratios = np.array([sums[b.element.path][:2] / sums[b.element.path][2] for b in found]) + (0, 1)
-    kernel = np.array([0.25, 0.5, 0.25])
-    smooth = np.stack([np.convolve(np.pad(r, 1, "edge"), kernel, "valid") for r in ratios.T])
-    scores = defaultdict(float)
-    for (element, _), score in zip(found, np.sqrt(smooth[0] * smooth[1])):
-        scores[element.path] = max(scores[element.path], score)
-        outer = element.around
-        while outer and not outer.holds_blocks:
-            outer.holds_blocks, outer = True, outer.around
-    limit = THRESHOLD * max(scores.values())
-    content = [e if e.holds_blocks or e.around is None else e.around for e, _ in found if scores[e.path] >= limit]
-    article, last = min(content, key=lambda e: e.number), max(e.number for e in content)
-    while article.last < last:
-        article = article.around
-    return "\n".join(text for element, text in found if article.number <= element.number <= article.last)
+    page = _Blocks()
+    page.feed(html or "")
+    page.close()
+    page.end_block()
+    found = _blocks(page)
+    content = [b for b, c in zip(found, _content(found)) if c]
+    sizes = Counter()
+    for element, text, _ in content:
+        sizes[element.article] += len(text)
+    total = sum(sizes.values())
+    for path in sorted(page.articles, reverse=True):  # from the inside out
+        if 2 * sizes[path] > total:
+            inside = {path}
+            for p in sorted(page.articles):
+                if page.articles[p][1] in inside:
+                    inside.add(p)
+            first = next(i for i, b in enumerate(content) if b.element.article in inside)
+            titled = any(_HEADING.fullmatch(b.element.tag) for b in content[first: first + 1])
+            title = [b for b in content[max(first - 1, 0): first] if not titled and _HEADING.fullmatch(b.element.tag)]
+            content = title + [b for b in content if b.element.article in inside]
+            break
+        sizes[page.articles[path][1]] += sizes[path]
+    return "\n".join(b.text for b in content)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,26 @@ def test_odd_pages(html, text):
     assert html_text.main_text(html) == text
 
 
+# The pages below are made up for the tests.
+STORY = ("<h1>Harbour reopens</h1><p>The harbour opened again on Monday, after two years of work, and the first "
+         "ferry left at noon.</p><ul><li>Piers: two</li><li>Ferries: six</li></ul><p>Fares stay the same, the "
+         "operator said, until the end of the year.</p>")
+LINES = ("Harbour reopens\nThe harbour opened again on Monday, after two years of work, and the first ferry left at "
+         "noon.\nPiers: two\nFerries: six\nFares stay the same, the operator said, until the end of the year.")
+MASTHEAD = '<div class="masthead">The Daily Example</div>'
+TOPICS = '<div class="topics"><ul><li><a href="/a">Local news</a></li><li><a href="/b">Weather</a></li></ul></div>'
+REPLIES = '<div class="replies"><div class="reply">Great news!</div><div class="reply">At last</div></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f"{MASTHEAD}{TOPICS}<article>{STORY}</article>{REPLIES}",
+    f"{MASTHEAD}{TOPICS}<div class='story'>{STORY}</div>{REPLIES}",
+    f"<article>{TOPICS}{STORY}{REPLIES}</article>",
+    f"<article>{STORY}</article><div class='replies'><p>I took the first ferry, and it was full, but on time.</p></div>"])
+def test_blocks_beside_the_article_need_no_known_name(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == LINES
+
+
 def test_deep_page_takes_linear_time():
     started = time.process_time()
     assert html_text.main_text("<div>text, " * 50_000).count("\n") == 49_999
