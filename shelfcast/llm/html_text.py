@@ -26,9 +26,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset(
     "button iframe noscript object script select style svg template textarea title".split())
 
-#: Elements that stand beside an article.
+#: Elements that stand beside an article, unless they hold it.
 BESIDE = frozenset("aside footer form head header menu nav".split())
 
+#: Those of them that are left out even if a page has no other text.
+NEVER_ALONE = frozenset("aside footer menu nav".split())
+
 #: Words in a class, id or role that mark the same as ``BESIDE``.
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
@@ -38,6 +41,9 @@ BESIDE_NAMES = frozenset(
 #: Elements that set their text apart from the text around them.
 DIVISIONS = frozenset("address article details div fieldset form main".split())
 
+#: A marked element with this share of the article's text is taken to hold the article.
+MOST = 0.8
+
 #: A path is content if it reaches this share of the score that half of the text has.
 THRESHOLD = 0.4
 
@@ -105,8 +111,8 @@ class _Blocks(HTMLParser):
         step = around.path, tag, *sorted(n for n in names if n)
         path = self.paths.setdefault(step, len(self.paths) + 1)
         marking = names & BESIDE_NAMES | {tag} & BESIDE
-        if tag == "header" and top.article:
-            marking = names & BESIDE_NAMES - {"header"}  # an article's own header has its title
+        if top.article:
+            marking -= {"header"}  # an article's own header has its title
         article, mark = top.article, top.mark
         if tag in ("article", "main"):
             if not marking:  # a comment may be an article element, too
@@ -139,13 +145,31 @@ class _Blocks(HTMLParser):
         if not top.unseen:
             self.parts.append((data, top))
 
+    def kept_marks(self) -> list[bool]:
+        """For each mark, whether its text stays: it and all marks around it hold the article.
+
+        The article is the text in article elements, else in main elements, else all text."""
+        held = np.zeros((len(self.marks), 3))
+        for _, parts in self.found:
+            for data, e in parts:
+                if not e.in_link:
+                    kind = self.articles[e.article][0] if e.article else ""
+                    held[e.mark] += len("".join(data.split())) * np.array([kind == "article", kind != "", True])
+        for i in range(len(held) - 1, 0, -1):
+            held[self.marks[i][1]] += held[i]
+        use = next((k for k in range(3) if held[0, k]), 2)
+        kept = [True]
+        for (tag, outer), share in zip(self.marks[1:], held[1:, use]):
+            kept.append(kept[outer] and share > MOST * held[0, use] and (use < 2 or tag not in NEVER_ALONE))
+        return kept
+
 
 def _blocks(page: _Blocks) -> list[Block]:
     """The blocks of a page in order, without what stands beside the article; white space in
     a block is one space."""
-    out = []
+    kept, out = page.kept_marks(), []
     for element, parts in page.found:
-        parts = [(data, e.in_link) for data, e in parts if not e.mark]
+        parts = [(data, e.in_link) for data, e in parts if kept[e.mark]]
         text = " ".join("".join(data for data, _ in parts).split())
         if text:
             out.append(Block(element, text, len(" ".join("".join(d for d, link in parts if not link).split()))))
@@ -192,7 +216,8 @@ def main_text(html: str | None) -> str:
     with the content below them.  If one article or main element has most of the content,
     only its blocks and its title are returned.
 
-    Elements marked as menus, comments and the like are left out first.  Unmarked comments that read like the article and stand beside it are told apart
+    Elements marked as menus, comments and the like are left out first, unless they hold the
+    article.  Unmarked comments that read like the article and stand beside it are told apart
     only by an article or main element.
     """
     page = _Blocks()

@@ -48,6 +48,16 @@ def test_blocks_beside_the_article_need_no_known_name(page):
     assert html_text.main_text(f"<html><body>{page}</body></html>") == LINES
 
 
+@pytest.mark.parametrize("page", [
+    f"<form action='/'><nav>Menu</nav>{STORY}</form>",
+    f"<form action='/'>{MASTHEAD}<article>{STORY}</article></form>",
+    f"<div class='has-sidebar'><main><article>{STORY}</article></main><div class='sidebar'>Read this, too.</div></div>",
+    "<article><div class='post-header'>" + STORY.replace("</h1>", "</h1></div>") + "</article>",
+    f"<article>{STORY}</article><div id='comments'><article class='comment'>{STORY * 9}</article></div>"])
+def test_marked_elements_around_the_article_stay(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == LINES
+
+
 def test_deep_page_takes_linear_time():
     started = time.process_time()
     assert html_text.main_text("<div>text, " * 50_000).count("\n") == 49_999
