@@ -16,7 +16,7 @@ from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
 from shelfcast.session import lasting_path
 from shelfcast.sources import ingest as I
-from shelfcast.sources.sinks import write_clean_table, write_partitioned, write_quarantine
+from shelfcast.sources.sinks import publish_forecast, write_clean_table, write_partitioned, write_quarantine
 
 DEFAULT = RunConfig()
 UPSERT_CUTOFF = dt.datetime(2024, 12, 1)
@@ -132,27 +132,38 @@ def select_items(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- baseline forecast -----------------------------------------------------
 
-def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
+def _weekday_mean(r: RunInputs) -> DataFrame:
     from shelfcast.operators.baseline import weekday_mean_forecast as wmf
-    r = _inputs(spark, root)
-    return wmf(r.sales, r.goods_names, DEFAULT)
+    return wmf(r.sales, r.goods_names, r.cfg)
+
+
+def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday-mean forecasts, kept with their creation time in a lasting table.
+
+    It is partitioned by run date; a rerun replaces its partition.  Returns the run's rows."""
+    rows = _weekday_mean(_inputs(spark, root))
+    path = lasting_path(spark, root, "weekday-forecast")
+    publish_forecast(rows, path, DEFAULT.run_date, dt.datetime.now(), "weekday_mean")
+    stored = rows.withColumn("run_date", F.lit(DEFAULT.run_date)).schema
+    return (spark.read.schema(stored).parquet(path).where(F.col("run_date") == F.lit(DEFAULT.run_date))
+            .select(*rows.columns))
 
 
 def horizon_schedule(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.baseline import horizon_schedule as hs
-    return hs(weekday_mean_forecast(spark, root), DEFAULT)
+    return hs(_weekday_mean(_inputs(spark, root)), DEFAULT)
 
 
 def forecast_error_report(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.baseline import forecast_error_report as fer
     r = _inputs(spark, root)
-    return fer(r.sales, weekday_mean_forecast(spark, root), r.goods_names, DEFAULT)
+    return fer(r.sales, _weekday_mean(r), r.goods_names, DEFAULT)
 
 
 def baseline_backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.operators.baseline import backtest_metrics
     r = _inputs(spark, root)
-    return backtest_metrics(r.sales, weekday_mean_forecast(spark, root), r.goods, DEFAULT)
+    return backtest_metrics(r.sales, _weekday_mean(r), r.goods, DEFAULT)
 
 
 # ---- profiles and business columns ------------------------------------------

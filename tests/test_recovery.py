@@ -69,7 +69,7 @@ def test_a_failed_read_leaves_the_table_alone(spark, table, tmp_path, kind):
 
 
 @pytest.mark.parametrize("name, key", [
-    ("sale_ingest", KEY), ("forecast_publish", ["date_cur", *KEY]), ("gap_fill_export", None)])
+    ("sale_ingest", KEY), ("weekday_mean_forecast", KEY), ("forecast_publish", ["date_cur", *KEY]), ("gap_fill_export", None)])
 def test_a_job_run_twice_leaves_one_table(spark, name, key):
     from shelfcast.plans import queries
     from shelfcast.session import checkpoint_root
@@ -82,3 +82,14 @@ def test_a_job_run_twice_leaves_one_table(spark, name, key):
     assert folders == {(a, d) for a in os.listdir(tables) for d in os.listdir(os.path.join(tables, a))}
     if key:
         assert again.select(*key).distinct().count() == first
+
+
+def test_weekday_forecasts_are_kept_with_their_creation_time(spark):
+    from shelfcast.plans import queries
+    from shelfcast.session import lasting_path
+    from tests.conftest import data_root
+    root = data_root("sf0.001")
+    returned = [queries.weekday_mean_forecast(spark, root).count() for _ in range(2)]
+    kept = spark.read.parquet(lasting_path(spark, root, "weekday-forecast"))
+    assert [kept.count()] * 2 == returned
+    assert kept.where("time_create is null or run_date is null").count() == 0
