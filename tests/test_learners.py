@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from shelfcast.functions.joins import global_rank
+from shelfcast.operators.models import light
 from shelfcast.operators.neural import forward, train_network
 from shelfcast.operators.similarity import _make_kernel, knn_join
 
@@ -47,3 +48,8 @@ def test_network_learns_and_ignores_arrow_batches(spark):
         assert np.isclose(loss, min(h[1] for h in history), rtol=1e-6)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert np.allclose(*found)
+
+
+def test_absolute_loss_model_has_all_its_trees(spark):
+    trees = light("absolute_loss_trees").estimator(seed=1)
+    assert (trees.getMaxIter(), trees.getStepSize(), trees.getMaxDepth()) == (650, 0.01, 8)
