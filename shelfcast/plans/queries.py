@@ -6,6 +6,7 @@ themselves."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,21 @@ def _kept(spark: SparkSession, root: str, name: str, clean: DataFrame) -> DataFr
     return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
+def _sound(spark: SparkSession, root: str, table: str, ingest: Callable, name: str) -> DataFrame:
+    """The clean rows of a raw table; the others are kept in its quarantine with a reason."""
+    loaded = ingest(_inputs(spark, root).raw(table))
+    write_quarantine(loaded.quarantine, lasting_path(spark, root, f"{name}-quarantine"), DEFAULT.run_date)
+    return loaded.clean
+
+
 def sale_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily sales, kept by date; quarantined rows are kept beside them with a reason."""
-    loaded = I.sale_ingest(_inputs(spark, root).raw("sale_daily"))
-    write_quarantine(loaded.quarantine, lasting_path(spark, root, "sales-quarantine"), DEFAULT.run_date)
-    return _kept(spark, root, "sales", loaded.clean)
+    return _kept(spark, root, "sales", _sound(spark, root, "sale_daily", I.sale_ingest, "sales"))
 
 
 def price_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean shelf prices, kept by date; quarantined rows are kept beside them with a reason."""
-    loaded = I.price_ingest(_inputs(spark, root).raw("price_daily"))
-    write_quarantine(loaded.quarantine, lasting_path(spark, root, "prices-quarantine"), DEFAULT.run_date)
-    return _kept(spark, root, "prices", loaded.clean)
+    return _kept(spark, root, "prices", _sound(spark, root, "price_daily", I.price_ingest, "prices"))
 
 
 def purchase_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -56,9 +60,7 @@ def purchase_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def promo_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed promotion rules; those with a malformed or reversed range are kept with a reason."""
-    loaded = I.promo_ingest(_inputs(spark, root).raw("promo_plan"))
-    write_quarantine(loaded.quarantine, lasting_path(spark, root, "rules-quarantine"), DEFAULT.run_date)
-    return loaded.clean.select(
+    return _sound(spark, root, "promo_plan", I.promo_ingest, "rules").select(
         "promo_id", "storeid", "goodsid", "start_date", "end_date", "campaign_type_en",
         "effect_est", "price_ordinary", "price_custom", "price_ok")
 
@@ -577,10 +579,13 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 # ---- whole jobs -----------------------------------------------------------------
 
 def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
-    """Daily job: fitted models are saved under the run name and day, and the
-    forecasts replace the run-date partition of the forecast table, so a
+    """Daily job: bad rows of the sales, prices and promotion rules are kept in quarantine,
+    fitted models are saved under the run name and day, and the forecasts replace the run-date partition of the forecast table, so a
     restarted run leaves each key once.  Returns the published rows."""
     from shelfcast.plans.recursive import recursive_forecast
+    for table, ingest, name in (("sale_daily", I.sale_ingest, "sales"), ("price_daily", I.price_ingest, "prices"),
+                                ("promo_plan", I.promo_ingest, "rules")):
+        _sound(spark, root, table, ingest, name)
     out = lasting_path(spark, root, "recursive-forecast")
     pred = recursive_forecast(_inputs(spark, root), model_dir=f"{out}/models")
     write_partitioned(pred.select("*", F.lit(DEFAULT.run_date).alias("run_date")),

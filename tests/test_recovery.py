@@ -93,3 +93,19 @@ def test_weekday_forecasts_are_kept_with_their_creation_time(spark):
     kept = spark.read.parquet(lasting_path(spark, root, "weekday-forecast"))
     assert [kept.count()] * 2 == returned
     assert kept.where("time_create is null or run_date is null").count() == 0
+
+
+def test_daily_job_keeps_bad_rows_before_fitting(spark, tmp_path, monkeypatch):
+    from shelfcast.plans import queries, recursive
+    from shelfcast.session import lasting_path
+    from tests.conftest import data_root
+    root = str(tmp_path / "tables")  # inputs of its own, for which no other job has run
+    os.symlink(data_root("sf0.001"), root)
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(recursive, "recursive_forecast", stop)
+    with pytest.raises(InterruptedError):
+        queries.recursive_forecast_run(spark, root)
+    assert spark.read.parquet(lasting_path(spark, root, "sales-quarantine")).count() > 0
