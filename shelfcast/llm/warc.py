@@ -146,7 +146,8 @@ def records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of all archives in ``folder``: ``page_id, record_type, refers_to, url,
-    payload_digest, payload_bytes, payload``; a revisit's payload is null.
+    payload_digest, payload_bytes, payload``; a revisit's payload is null.  Digest and size of a
+    response are those of the payload that was read; other records have what their headers say.
 
     Archives are cut into ranges of ``split_bytes``, which tasks read independently; a record
     belongs to the range in which it begins.
@@ -183,16 +184,19 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
 
 def _parsed(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
 
     def page(name: str) -> int | None:
         number = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
         return int(number) if number.lstrip("-").isdigit() else None
 
-    body = rest[: int(fields["Content-Length"])]
+    payload, digest, size = None, fields.get("warc-payload-digest"), fields.get("payload-length")
+    if fields["warc-type"] == "response":
+        payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")[2]
+        digest, size = b32encode(sha1(payload).digest()).decode(), len(payload)
     return {
-        "page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
-        "url": fields["WARC-Target-URI"], "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(fields["Payload-Length"]),
-        "payload": body.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None,
+        "page_id": page("warc-record-id"), "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"),
+        "url": fields.get("warc-target-uri"), "payload_digest": digest and digest.removeprefix("sha1:"),
+        "payload_bytes": None if size is None else int(size), "payload": payload,
     }

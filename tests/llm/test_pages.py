@@ -93,3 +93,13 @@ def test_archive_of_no_pages(spark, tmp_path):
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "out"))
     (tmp_path / "out").mkdir(exist_ok=True)
     assert warc.read_warc(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_digest_and_size_are_those_of_the_payload_read():
+    # Made up for the test: a record without optional headers, whose digest is wrong.
+    body = b"HTTP/1.1 200 OK\r\n\r\npage"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:AAAA\r\ncontent-length:{len(body)}"
+    got = warc._parsed(head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+    assert (got["payload"], got["payload_bytes"], got["url"]) == (b"page", 4, None)
+    assert got["payload_digest"] == base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    assert warc._parsed(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n")["payload_bytes"] is None
