@@ -58,6 +58,10 @@ def _hash(columns: Sequence[np.ndarray], length: int) -> np.ndarray:
     return value
 
 
+#: Documents that a language must keep to learn from for others to be held back.
+LEAST_LEARNT = 4
+
+
 class LanguageModels:
     """Interpolated Kneser-Ney models of all languages over one set of n-grams.
 
@@ -157,7 +161,8 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tupl
 
     ``labelled`` needs ``doc_id, text, lang``; rows without a language are left out.  A sample
     of about ``docs_per_language`` whole documents of each language, drawn by a hash of the id,
-    is learnt from; one in five of them only calibrates the rejection.
+    is learnt from; one in five of them only calibrates the rejection, except in languages
+    that would keep fewer than ``LEAST_LEARNT`` others.
     """
     labelled = labelled.where("lang is not null")
     sizes = labelled.groupBy("lang").count().collect()
@@ -167,6 +172,9 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tupl
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     sample = cut_lineage(labelled.where(draw < F.element_at(share, F.col("lang")))
                          .select("text", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates")))
+    learnt = sample.groupBy("lang").agg(F.count_if(~F.col("calibrates")).alias("n"))
+    rare = [row["lang"] for row in learnt.where(F.col("n") < LEAST_LEARNT).collect()]
+    sample = sample.withColumn("calibrates", F.col("calibrates") & ~F.col("lang").isin(rare))
     counts = (sample.where("not calibrates").select("lang", "text")
               .mapInPandas(_count_grams, "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

@@ -244,3 +244,12 @@ def test_pipeline_stages(spark, odd, docs):
             kept = stage(spark, kept, "")
             assert kept.columns == table.columns, name
         assert corpus_pipeline.STAGES[-1][1](spark, kept, "").columns[:2] == ["doc_id", "piece_ids"]
+
+
+def test_rare_language_is_learnt_from_all_its_documents(spark):
+    from pyspark.sql import functions as F
+    held = [r.id for r in spark.range(200).where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0).limit(2).collect()]
+    texts = [(i, "the ferry left the harbour at noon", "en") for i in range(200, 230)]
+    texts += [(i, "żółta łódź płynie wzdłuż brzegu", "pl") for i in held]  # made up for the test
+    models, _ = language_id.fit(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert models.identify("żółta łódź")[0] == "pl"
