@@ -1,7 +1,6 @@
 """Each corpus operator over the whole table that it is meant for.
 
-Every function takes a session and the folder that holds ``documents.parquet`` and
-``pages.parquet``.
+Every function takes a session and the folder that holds the tables as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (exact_dedup, html_text, language_id, lattice_lm, licenses, mixing, quality_rules,
-                           sentencepiece_codec, simhash, warc)
+from shelfcast.llm import (exact_dedup, filter_audit, html_text, language_id, lattice_lm, licenses, mixing, packing,
+                           quality_rules, sentencepiece_codec, simhash, vector_codes, warc)
 from shelfcast.llm.common import id_bucket
 from shelfcast.session import scratch_path
 
@@ -88,3 +87,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_rules.apply_rules(_documents(spark, sf_dir))
 
 
+def filter_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of the five."""
+    return filter_audit.audit(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the token sequences for training."""
+    return packing.pack(_documents(spark, sf_dir)).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes_with_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as 16 codebook entries, with the error that this makes."""
+    return vector_codes.code_errors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))

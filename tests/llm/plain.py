@@ -4,6 +4,7 @@ definitions, for comparison on small inputs."""
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import xxhash
 
@@ -99,3 +100,57 @@ def shares(sizes):
         if not above:
             return target
         full |= above
+
+
+def filter_effects(rows, labels):
+    """(part, order, step) -> (kept, removed, redundant, unique_fails, good_lost, toxic_lost, shapley) for
+    rows of (doc_id, text, source) and labels doc_id -> (quality, toxic), by running every order."""
+    first = {}
+    for doc_id, text, _ in sorted(rows):
+        first.setdefault(text or "", doc_id)
+    parts = defaultdict(dict)
+    for doc_id, text, source in rows:
+        text = text or ""
+        words = WORD.findall(text)
+        parts[source or ""][doc_id] = {name for name, fails in {
+            "A": len(words) < 200, "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 2 * len(text), "D": bool(re.search("[#$%&*|]", text)),
+            "E": first[text] < doc_id}.items() if fails}
+    result = {}
+    for part, failed in parts.items():
+        shapley = Counter()
+        for order in permutations("ABCDE"):
+            left = set(failed)
+            for step, name in enumerate(order, 1):
+                failing = {d for d in failed if name in failed[d]}
+                gone = left & failing
+                result[part, "".join(order), step] = [
+                    len(left - gone), len(gone), len(failing - left), sum(f == {name} for f in failed.values()),
+                    sum(labels.get(d, (0, 0))[0] == 1 for d in gone), sum(labels.get(d, (0, 0))[1] == 1 for d in gone)]
+                left -= gone
+                shapley[name] += len(gone)
+        for (p, order, step), values in result.items():
+            if p == part:
+                values.append(shapley[order[step - 1]])
+    return result
+
+
+def vector_codes(rows, parts, entries, rounds):
+    """vec_id -> (code, error) and the codebooks, for rows of (vec_id, vector)."""
+    width = len(rows[0][1]) // parts
+    cut = {i: [tuple(math.floor(256 * x) for x in v[p * width: (p + 1) * width]) for p in range(parts)]
+           for i, v in rows}
+    books = [[cut[i][p] for i in sorted(cut)[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[nearest(v[p], book)[1]].append(v[p])
+            books[p] = [tuple(sum(c) // len(members[k]) for c in zip(*members[k])) if k in members else entry
+                        for k, entry in enumerate(book)]
+    found = {i: [nearest(v[p], books[p]) for p in range(parts)] for i, v in cut.items()}
+    return {i: ("".join(f"{k:02x}" for _, k in f), sum(e for e, _ in f)) for i, f in found.items()}, books
