@@ -51,5 +51,5 @@ def test_network_learns_and_ignores_arrow_batches(spark):
 
 
 def test_absolute_loss_model_has_all_its_trees(spark):
-    trees = light("absolute_loss_trees").estimator(seed=1)
-    assert (trees.getMaxIter(), trees.getStepSize(), trees.getMaxDepth()) == (650, 0.01, 8)
+    trees = light("absolute_loss_trees").boosting
+    assert (trees.loss, trees.rounds, trees.rate, trees.depth) == ("absolute", 650, 0.01, 8)

@@ -94,7 +94,7 @@ def test_saved_model_predicts_the_same(spark):
     fitted = M.fit_per_segment(frame, M.light("boosted_trees"), seed=7, rounds=3)
     root = tempfile.mkdtemp(prefix="models-")
     paths = fitted.save(root, "run", dt.date(2024, 1, 1))
-    loaded = M.FittedModels.load(fitted.spec, paths)
+    loaded = M.load_models(spark, M.light("boosted_trees"), paths)
     a = M.validation_predictions(fitted, frame)
     b = M.validation_predictions(loaded, frame)
     assert a.exceptAll(b).count() == 0
