@@ -17,7 +17,7 @@ from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
 from shelfcast.session import lasting_path
 from shelfcast.sources import ingest as I
-from shelfcast.sources.sinks import publish_forecast, write_clean_table, write_partitioned, write_quarantine
+from shelfcast.sources.sinks import keep_rows, publish_forecast, write_clean_table, write_partitioned, write_quarantine
 
 DEFAULT = RunConfig()
 UPSERT_CUTOFF = dt.datetime(2024, 12, 1)
@@ -30,10 +30,8 @@ def _inputs(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Run
 # ---- ingestion -------------------------------------------------------------
 
 def _kept(spark: SparkSession, root: str, name: str, clean: DataFrame) -> DataFrame:
-    """``clean`` as read back from its lasting table, which is partitioned by date."""
-    path = lasting_path(spark, root, name)
-    write_clean_table(clean, path)
-    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+    """``clean``, which is also kept as a lasting table by date; dates that it lacks leave the table."""
+    return keep_rows(clean, lasting_path(spark, root, name), ["date"], whole=True)
 
 
 def _sound(spark: SparkSession, root: str, table: str, ingest: Callable, name: str) -> DataFrame:
@@ -144,11 +142,8 @@ def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     It is partitioned by run date; a rerun replaces its partition.  Returns the run's rows."""
     rows = _weekday_mean(_inputs(spark, root))
-    path = lasting_path(spark, root, "weekday-forecast")
-    publish_forecast(rows, path, DEFAULT.run_date, dt.datetime.now(), "weekday_mean")
-    stored = rows.withColumn("run_date", F.lit(DEFAULT.run_date)).schema
-    return (spark.read.schema(stored).parquet(path).where(F.col("run_date") == F.lit(DEFAULT.run_date))
-            .select(*rows.columns))
+    return publish_forecast(rows, lasting_path(spark, root, "weekday-forecast"), DEFAULT.run_date, dt.datetime.now(),
+                            "weekday_mean")
 
 
 def horizon_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -490,7 +485,7 @@ def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     spec = M.light("boosted_trees")
     fitted = M.fit_per_segment(frame, spec, DEFAULT.seed)
     paths = fitted.save(lasting_path(spark, root, "models"), "boosted_trees", DEFAULT.run_date)
-    return M.validation_predictions(M.FittedModels.load(spec, paths), frame)
+    return M.validation_predictions(M.load_models(spark, spec, paths), frame)
 
 
 def absolute_loss_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -522,23 +517,20 @@ def model_blend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees with cross-validated rounds; each segment's error curve is kept by run date."""
     from shelfcast.operators import models as M
-    r = _inputs(spark, root)
-    frame = _training_frame(r)
-    fitted, curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed,
-                                    max_rounds=60, patience=10)
-    side = spark.createDataFrame(curve, "segment string, round int, error double, chosen boolean")
-    write_partitioned(side.withColumn("run_date", F.lit(DEFAULT.run_date)),
+    frame = _training_frame(_inputs(spark, root))
+    fitted, curve = M.select_rounds(frame, M.light("boosted_trees"), DEFAULT.seed)
+    write_partitioned(curve.withColumn("run_date", F.lit(DEFAULT.run_date)),
                       lasting_path(spark, root, "boosting-rounds"), ["run_date"])
     return M.validation_predictions(fitted, frame)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The features that the boosted trees of each segment split on most."""
     from shelfcast.operators import models as M
-    r = _inputs(spark, root)
-    fitted = M.fit_per_segment(_training_frame(r), M.light("boosted_trees"), DEFAULT.seed)
-    rows = M.feature_importance(fitted)
-    return spark.createDataFrame(rows, "segment string, feature string, share double, rank int")
+    frame = _training_frame(_inputs(spark, root))
+    return M.feature_importance(M.fit_per_segment(frame, M.light("boosted_trees"), DEFAULT.seed))
 
 
 def factorization_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -568,12 +560,8 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     r = _inputs(spark, root)
     pred, metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
     out = lasting_path(spark, root, "direct-forecast")
-    stamp = F.lit(DEFAULT.run_date).alias("run_date")
-    write_partitioned(metrics.select("*", stamp), f"{out}/metrics", ["run_date"])
-    write_partitioned(pred.select("*", stamp), f"{out}/forecast", ["run_date"])
-    return (spark.read.parquet(f"{out}/forecast")
-            .where(F.col("run_date") == F.lit(DEFAULT.run_date))
-            .select("storeid", "goodsid", "date", "pred_sale_qty"))
+    keep_rows(metrics, f"{out}/metrics", ["run_date"], run_date=DEFAULT.run_date)
+    return keep_rows(pred, f"{out}/forecast", ["run_date"], run_date=DEFAULT.run_date)
 
 
 # ---- whole jobs -----------------------------------------------------------------
@@ -588,12 +576,7 @@ def recursive_forecast_run(spark: SparkSession, root: str) -> DataFrame:
         _sound(spark, root, table, ingest, name)
     out = lasting_path(spark, root, "recursive-forecast")
     pred = recursive_forecast(_inputs(spark, root), model_dir=f"{out}/models")
-    write_partitioned(pred.select("*", F.lit(DEFAULT.run_date).alias("run_date")),
-                      f"{out}/forecast", ["run_date"])
-    return (spark.read.parquet(f"{out}/forecast")
-            .where(F.col("run_date") == F.lit(DEFAULT.run_date))
-            .select("time_create", "date", "storeid", "goodsid", "goodsname",
-                    "pred_sale_volume", "model_param"))
+    return keep_rows(pred, f"{out}/forecast", ["run_date"], run_date=DEFAULT.run_date)
 
 
 def decision_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -610,11 +593,9 @@ def neighbour_summary(spark: SparkSession, root: str) -> DataFrame:
 def gap_fill_export(spark: SparkSession, root: str) -> DataFrame:
     """Fill values per gap and strategy, appended to the run-date partition of
     the export table (a rerun replaces it); returns the exported rows."""
-    from shelfcast.plans.gapfill import export_fill_values, fill_values
-    out = lasting_path(spark, root, "gap-fill-export")
-    export_fill_values(fill_values(_inputs(spark, root)), out, DEFAULT)
-    return (spark.read.parquet(out).where(F.col("run_date") == F.lit(DEFAULT.run_date))
-            .drop("run_date"))
+    from shelfcast.plans.gapfill import fill_values
+    return keep_rows(fill_values(_inputs(spark, root)), lasting_path(spark, root, "gap-fill-export"), ["run_date"],
+                     run_date=DEFAULT.run_date)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -635,15 +616,13 @@ def condition_windows(spark: SparkSession, root: str) -> DataFrame:
 # ---- published forecasts and history ----------------------------------------
 
 def forecast_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The lasting table of published forecasts after all runs in ``run_prediction``.
+    """Forecasts of all runs in ``run_prediction``, also kept as a lasting table.
 
     It is partitioned by run date; publishing a run date again replaces its partition."""
     r = _inputs(spark, root)
-    path = lasting_path(spark, root, "forecasts")
-    write_partitioned(publishing.published_forecasts(r.raw("run_prediction"), r.raw("goods_snapshot"),
-                                                     r.raw("dept_snapshot")), path, ["date_cur"])
-    return spark.read.parquet(path).select("date_cur", "time_create", *I.KEY, "goodsname", "pred_sale_volume",
-                                           "model_param")
+    rows = publishing.published_forecasts(r.raw("run_prediction"), r.raw("goods_snapshot"), r.raw("dept_snapshot"))
+    return keep_rows(rows.select("date_cur", "time_create", *I.KEY, "goodsname", "pred_sale_volume", "model_param"),
+                     lasting_path(spark, root, "forecasts"), ["date_cur"])
 
 
 def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -693,16 +672,12 @@ def forecast_error_profile(spark: SparkSession, root: str) -> DataFrame:
     The report rows behind it are kept by date in two lasting tables."""
     watchlist = _inputs(spark, root).raw("goods_watchlist")
     all_rows, watched = (lasting_path(spark, root, f"error-report-{x}") for x in ("all", "watched"))
-    write_partitioned(forecast_error_report(spark, root), all_rows, ["date"])
-    report = spark.read.parquet(all_rows)
-    listed = history.watched_rows(report, watchlist)
-    write_partitioned(listed, watched, ["date"])
+    report = keep_rows(forecast_error_report(spark, root), all_rows, ["date"])
+    listed = keep_rows(history.watched_rows(report, watchlist), watched, ["date"])
     return history.error_profile(report, listed)
 
 
 def refer_export(spark: SparkSession, root: str) -> DataFrame:
     """The supplied fill weights, kept by date in a lasting table beside the fill values."""
     rows = history.fill_weights(_inputs(spark, root).raw("fill_weight"))
-    path = lasting_path(spark, root, "fill-weights")
-    write_partitioned(rows, path, ["date"])
-    return spark.read.parquet(path).select(*rows.columns)
+    return keep_rows(rows, lasting_path(spark, root, "fill-weights"), ["date"])

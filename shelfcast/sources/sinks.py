@@ -1,6 +1,6 @@
 """Sinks: partitioned Parquet tables written so that reruns are idempotent.
 
-Writes use dynamic partition overwrite: a rerun of the same run date (or the
+Unless a table is replaced as a whole, writes use dynamic partition overwrite: a rerun of the same run date (or the
 same batch of dates) replaces exactly the partitions it produced, so a job
 restarted after a failure leaves each key once.
 """
@@ -13,12 +13,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import cut_lineage
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; rows are gathered by partition first,
-    so that a date gets a few files of good size and not one from every task."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], whole: bool = False) -> None:
+    """Overwrite only the partitions present in ``df``, or the ``whole`` table; rows are gathered by partition
+    first, so that a date gets a few files of good size and not one from every task."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_cols).parquet(path))
+
+
+def keep_rows(rows: DataFrame, path: str, partition_cols: list[str], whole: bool = False,
+              **stamps: object) -> DataFrame:
+    """Write a job's result to its lasting table and return it.
+
+    What is returned lies in a checkpoint of its own: it has no rows of earlier runs, and stays
+    readable when later runs replace the table's files.  ``stamps`` are constants that only the
+    table has, such as the run date.  With ``whole``, partitions that the result lacks go.
+    """
+    rows = cut_lineage(rows)
+    write_partitioned(rows.select(*[F.lit(v).alias(k) for k, v in stamps.items()], "*"), path, partition_cols, whole)
+    return rows
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
@@ -32,13 +47,10 @@ def write_quarantine(df: DataFrame, path: str, load_date: dt.date) -> None:
 
 
 def publish_forecast(df: DataFrame, path: str, run_date: dt.date, time_create: dt.datetime,
-                     model_param: str) -> None:
-    """Append a run's forecasts with a creation time; rerunning the same run
-    replaces its partition instead of duplicating rows."""
-    out = df.select(F.lit(time_create).cast("timestamp").alias("time_create"), "*",
-                    F.lit(model_param).alias("model_param"),
-                    F.lit(run_date).alias("run_date"))
-    write_partitioned(out, path, ["run_date"])
+                     model_param: str) -> DataFrame:
+    """Append a run's forecasts with a creation time and return them as they came; rerunning
+    the same run replaces its partition instead of duplicating rows."""
+    return keep_rows(df, path, ["run_date"], time_create=time_create, model_param=model_param, run_date=run_date)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

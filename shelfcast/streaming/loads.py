@@ -72,15 +72,18 @@ def sale_ingest_keyed(clean_rows: DataFrame) -> DataFrame:
 
 
 def start_sale_upsert(spark: SparkSession, source_dir: str, table_path: str,
-                      checkpoint_path: str, quarantine_path: str, staging_root: str,
+                      checkpoint_path: str, quarantine_path: str,
                       totals_path: str | None = None, files_per_trigger: int = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the upsert stream; ``available_now`` processes what is there and stops."""
+    """Start the upsert stream; ``available_now`` processes what is there and stops.
+
+    Staged merges lie in the checkpoint folder, because batch numbers start anew with a new one.
+    """
     stream = sale_load_stream(spark, source_dir, files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, table_path, quarantine_path, staging_root,
-                    totals_path)
+        merge_batch(spark, batch, batch_id, table_path, quarantine_path,
+                    os.path.join(checkpoint_path, "staged"), totals_path)
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

@@ -109,3 +109,53 @@ def test_daily_job_keeps_bad_rows_before_fitting(spark, tmp_path, monkeypatch):
     with pytest.raises(InterruptedError):
         queries.recursive_forecast_run(spark, root)
     assert spark.read.parquet(lasting_path(spark, root, "sales-quarantine")).count() > 0
+
+
+@pytest.mark.parametrize("name", ["sale_ingest", "purchase_ingest", "forecast_publish", "refer_export"])
+def test_results_follow_the_input_and_outlive_later_runs(spark, tmp_path, name):
+    from shelfcast.plans import queries
+    from tests.conftest import data_root
+    table = {"sale_ingest": "sale_daily", "purchase_ingest": "purchase_daily", "forecast_publish": "run_prediction",
+             "refer_export": "fill_weight"}[name]
+    root = tmp_path / "tables"
+    root.mkdir()
+    for other in os.listdir(data_root("sf0.001")):
+        if other != f"{table}.parquet":
+            os.symlink(os.path.join(data_root("sf0.001"), other), root / other)
+    rows = spark.read.parquet(os.path.join(data_root("sf0.001"), f"{table}.parquet"))
+    day = "date_cur" if "date_cur" in rows.columns else "date"
+    middle = rows.selectExpr(f"percentile_approx(cast({day} as timestamp), 0.5)").first()[0].date()
+    rows.write.parquet(str(root / f"{table}.parquet"))
+    first = getattr(queries, name)(spark, str(root))
+    n = first.count()
+    rows.where(rows[day] < middle).write.mode("overwrite").parquet(str(root / f"{table}.parquet"))
+    second = getattr(queries, name)(spark, str(root))
+    assert first.count() == n > second.count() > 0
+    assert second.where(second[day] >= middle).isEmpty() and second.exceptAll(first).isEmpty()
+
+
+def test_stream_resumes_after_a_failed_batch(spark, tmp_path, monkeypatch):
+    from shelfcast.sources.ingest import sale_ingest
+    from shelfcast.sources.tables import read_table
+    from shelfcast.streaming import loads
+    from tests.conftest import data_root
+    raw = read_table(spark, data_root("sf0.001"), "sale_daily")
+    source, table, checkpoint, quarantine = (str(tmp_path / x) for x in ("source", "table", "checkpoint", "quarantine"))
+    for year in (2023, 2024, 2025):
+        raw.where(f"year(updated_at) = {year}").coalesce(1).write.mode("append").parquet(source)
+    merged, merge = [], loads.merge_batch
+
+    def failing(spark, batch, batch_id, *paths):
+        if batch_id == 1 and 1 not in merged:
+            merged.append(batch_id)
+            raise InterruptedError("stopped by the test")
+        merge(spark, batch, batch_id, *paths)
+        merged.append(batch_id)
+
+    monkeypatch.setattr(loads, "merge_batch", failing)
+    with pytest.raises(Exception, match="stopped by the test"):
+        loads.start_sale_upsert(spark, source, table, checkpoint, quarantine).awaitTermination()
+    loads.start_sale_upsert(spark, source, table, checkpoint, quarantine).awaitTermination()
+    assert merged == [0, 1, 1, 2]
+    got, want = spark.read.parquet(table).select(*KEY, "sale_qty", "updated_at"), sale_ingest(raw).clean
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
