@@ -2,73 +2,47 @@
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 #: Tokens in a full sequence, and the id that ends a document.
 WINDOW = 1024
 END_ID = 0
 
 #: So many rests of documents are packed together.
-BLOCK_DOCS = 2_000
-
-#: Encoded words that a task remembers, and the longest of them in characters.
-CACHED_WORDS, CACHED_CHARS = 200_000, 64
+BLOCK_DOCS = 1_000
 
 _ID_BYTES = 4
 
-#: Whatever the tokenizer does at other places, it starts a new word at a space before a visible character.
-_WORD_START = re.compile(r" (?=\S)")
+#: How byte-level vocabularies cut a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def default_tokenizer() -> str:
+def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class WordEncoder:
-    """Encodes texts as the tokenizer does, but each distinct word only once.
+@cache
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a vocabulary file, which lists tokens in Base64 with their ids.
 
-    Ids are little-endian unsigned 32-bit numbers in a bytes object.  Texts that hold one of
-    the tokenizer's special tokens go to it whole.
+    The id after the last one stands for the end-of-text mark where a text holds it.
     """
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self._special):
-            return self._encoded([text])[0]
-        first, *rest = _WORD_START.split(text)
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        known = self._words
-        new = list(set(rest).difference(known))
-        found = dict(zip(new, self._encoded([" " + word for word in new])))
-        known.update((word, ids) for word, ids in found.items() if len(word) <= CACHED_CHARS)
-        return self._encoded([first])[0] + b"".join([known.get(word) or found[word] for word in rest])
-
-
-@cache
-def _encoder(path: str) -> WordEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-    return WordEncoder(path)
+    with open(path, encoding="ascii") as lines:
+        ids = {base64.b64decode(token): int(number) for token, number in map(str.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ids,
+                             special_tokens={"<|endoftext|>": len(ids)})
 
 
 def difference(sizes: np.ndarray, n_windows: int) -> np.ndarray:
@@ -109,7 +83,7 @@ def near_equal_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows = difference(sizes, n_windows)
         if np.bincount(windows, sizes).max() <= capacity:
             return windows
-        n_windows += 1 + n_windows // 200
+        n_windows += 1 + n_windows // 50
 
 
 def _short_lengths(total: int) -> list[int]:
@@ -181,7 +155,7 @@ def _packed(docs: Iterable[tuple[object, bytes]], capacity: int) -> Iterator[tup
     yield from pack()
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_path: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """All documents as pieces of token sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out.  A document's tokens are
@@ -194,7 +168,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = WINDO
     unsigned 32-bit numbers), ``doc_tokens, sequence_id, offset`` (where in the sequence the piece
     starts).  Rows that repeat an id are packed like any others.  No rows give no pieces.
     """
-    path = tokenizer_path or default_tokenizer()
+    path = vocabulary_path or default_vocabulary()
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "start long, ids binary, doc_tokens long, sequence_id long, offset long")])
     id_type = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
@@ -202,8 +176,12 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, window: int = WINDO
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = _encoder(path).encode, TaskContext.get().partitionId() << 40
-        encoded = ((i.as_py(), encode(text.as_py() or "") + end)
+        encoding, first = load_encoding(path), TaskContext.get().partitionId() << 40
+
+        def encode(text: str) -> bytes:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+
+        encoded = ((i.as_py(), encode(text.as_py() or ""))
                    for batch in batches for i, text in zip(batch.column(0), batch.column(1)))
         rows, size = [], 0
         for doc_id, start, ids, total, sequence, offset in _packed(encoded, window):
