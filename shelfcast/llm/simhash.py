@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import lookup
 from shelfcast.llm.components import components
 from shelfcast.session import cut_lineage
 
@@ -18,8 +17,8 @@ from shelfcast.session import cut_lineage
 SHINGLE_WORDS = 3
 MOST_BITS = 2
 
-#: Up to so many different fingerprints in a grid cell are compared with each other.
-CELL_SIZE = 16
+#: Groups of segments that two fingerprints in one grid cell have in common.
+SHARED_GROUPS = 6
 
 _SEED = 42
 _BLOCK = 1 << 15
@@ -61,55 +60,35 @@ def _cells(most_bits: int) -> Column:
 
     A fingerprint becomes a point: the number of set bits in each of its 32 segments.  Two
     fingerprints that differ in d bits are at most d apart in Manhattan distance, so their
-    points differ in at most d coordinates.  With the coordinates in d + 2 groups, at least
-    two groups agree entirely: each pair of groups is a grid, and close points share a cell
-    of at least one.
+    points differ in at most d coordinates.  With the coordinates in d + 6 groups, at least six
+    groups agree entirely: each choice of six groups is a grid, and close points share a cell
+    of at least one.  A cell leaves so few bits open that even thousands of versions of one text
+    spread over many cells.
     """
     one, other = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1)
     both_set = F.shiftleft(one.bitwiseAND(other).bitwiseAND(F.lit(_LOW_BITS)), 1)
     counts = both_set.bitwiseOR(one.bitwiseXOR(other).bitwiseAND(F.lit(_LOW_BITS)))
-    segments = np.array_split(np.arange(32), most_bits + 2)
+    segments = np.array_split(np.arange(32), most_bits + SHARED_GROUPS)
     cells = []
-    for grid, pair in enumerate(combinations(segments, 2)):
-        mask = sum(3 << int(2 * s) for s in np.concatenate(pair))
+    for grid, shared in enumerate(combinations(segments, SHARED_GROUPS)):
+        mask = sum(3 << int(2 * s) for s in np.concatenate(shared))
         cells.append(F.struct(F.lit(grid).alias("grid"),
                               counts.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).alias("cell")))
     return F.inline(F.array(*cells))
 
 
 def link_fingerprints(found: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Links between different fingerprints that connect all within ``most_bits`` bits.
-
-    ``found`` has each ``fingerprint`` once.  Those that share a grid cell are compared.
-    In a crowded cell, such as that of one text in thousands of versions, this would take
-    the square of its size; there, fingerprints are led to every value within half the
-    distance instead.  Two that may link share such a value, all that share one may link,
-    and one value can have no more of them than there are bits, so the work is in
-    proportion.  ``most_bits`` must be even.
+    """All pairs ``fingerprint, other`` of different fingerprints within ``most_bits`` bits.
+
+    ``found`` has each ``fingerprint`` once.  Those that share a grid cell are compared; a pair
+    that shares several may occur more than once.
     """
-    if most_bits % 2:
-        raise ValueError("most_bits must be even")
-    cells = found.select("fingerprint", _cells(most_bits)).withColumn("cell", F.xxhash64("grid", "cell"))
-    crowded = cut_lineage(cells.groupBy("cell").count().where(F.col("count") > CELL_SIZE)
-                          .select("cell", F.lit(True).alias("crowded")))
-    placed = lookup(cells.select("fingerprint", "cell"), crowded, "cell")
-    quiet = placed.where("crowded is null").select("fingerprint", "cell")
-    other = quiet.select(F.col("fingerprint").alias("other"), "cell")
-    compared = (quiet.join(other, "cell")
-                .where(F.col("fingerprint") < F.col("other"))
-                .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= most_bits)
-                .select("fingerprint", "other"))
-    if crowded.isEmpty():
-        return compared
-    flips = [sum(1 << b for b in bits) for n in range(most_bits // 2 + 1) for bits in combinations(range(64), n)]
-    near = F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(f - (1 << 64) if f >> 63 else f))
-                               for f in flips]))
-    led = (placed.where("crowded").select("fingerprint").distinct()
-           .select("fingerprint", near.alias("near"))
-           .groupBy("near").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
-           .select(F.array_min("all").alias("fingerprint"), F.explode("all").alias("other"))
-           .where("fingerprint != other"))
-    return compared.union(led)
+    cells = found.select("fingerprint", _cells(most_bits)).select("fingerprint", F.xxhash64("grid", "cell").alias("cell"))
+    other = cells.select(F.col("fingerprint").alias("other"), "cell")
+    return (cells.join(other, "cell")
+            .where(F.col("fingerprint") < F.col("other"))
+            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= most_bits)
+            .select("fingerprint", "other"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:
