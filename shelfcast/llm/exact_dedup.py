@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import whole_text
+from shelfcast.llm.common import lookup, whole_text
 from shelfcast.session import cut_lineage
 
 #: A chunk runs over at least the first number of characters and ends with the first end of
 #: a sentence or line after them, or at the second number of characters.
 CHUNK_CHARS = (1_000, 8_000)
 
+#: The rows of a larger group find its result where they are, not in one task.
+GROUP_ROWS = 1_000
+
 
 def chunks(text: Column, least: int = CHUNK_CHARS[0], most: int = CHUNK_CHARS[1]) -> Column:
     """The text cut where its own content says so: joined again, the chunks are the text."""
@@ -55,12 +58,16 @@ def duplicate_groups(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     and text, one of them stays.
 
     Rows with equal id and text are counted first, groups are then summed up from partial
-    results, and only the small per-group row is joined back, so that a group with a large
-    share of all rows never has to fit one task.
+    results, and only the small per-group row is joined back: that of a large group to its rows
+    in place, that of the others by a shuffle.
     """
-    same = chunk_recipes(docs, id_bits).groupBy("recipe", "text_sha256", "doc_id").agg(F.count("*").alias("rows"))
-    groups = same.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    return (same.join(groups, "recipe")
+    same = cut_lineage(chunk_recipes(docs, id_bits).groupBy("recipe", "text_sha256", "doc_id")
+                       .agg(F.count("*").alias("rows")))
+    groups = cut_lineage(same.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"),
+                                                    F.sum("rows").alias("group_size")))
+    placed = lookup(same, groups.where(F.col("group_size") > GROUP_ROWS), "recipe")
+    others = placed.where("group_size is null").select(*same.columns).join(groups, "recipe")
+    return (placed.where("group_size is not null").unionByName(others)
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
             .select("doc_id", "keep_id", "group_size",
                     (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
