@@ -38,6 +38,12 @@ BESIDE_NAMES = frozenset(
     "menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored "
     "subscribe".split())
 
+#: Elements that hold the text itself; a name does not mark these.
+TEXT = frozenset("b blockquote dd dt em figcaption h1 h2 h3 h4 h5 h6 i li p pre span strong td th".split())
+
+#: Elements that an article sets between its paragraphs, or at its end.
+INSERTED = frozenset("blockquote dl figure pre table".split())
+
 #: Elements that set their text apart from the text around them.
 DIVISIONS = frozenset("address article details div fieldset form main".split())
 
@@ -60,15 +66,22 @@ class Element:
     path: int  # the same for all elements with equal tags and names from the root on
     article: int  # the path of the innermost article or main element
     mark: int  # the innermost element that may stand beside the article
-    division: int  # the innermost element that sets its text apart
+    division: Element | None  # the innermost element that sets its text apart
+    inserted: bool = False
     unseen: bool = False
     in_link: bool = False
+    first: int = 0  # elements are numbered as they open; those inside this one end with ``last``
+    last: float = float("inf")
+
+    def holds(self, other: Element) -> bool:
+        return self.first <= other.first <= self.last
 
 
 class Block(NamedTuple):
     element: Element
     text: str
     unlinked: int  # characters outside links
+    before_beside: bool  # whether what stands beside the article follows
 
 
 class _Blocks(HTMLParser):
@@ -77,7 +90,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", None, 0, 0, 0, 0)]
+        self.open = [Element("", None, 0, 0, 0, None)]
+        self.open[0].division = self.open[0]
         self.open_tags, self.paths = Counter(), {}
         self.articles = {}  # path of an article or main element -> its tag, the one around it
         self.marks = [("", 0)]  # tag and outer mark
@@ -110,7 +124,7 @@ class _Blocks(HTMLParser):
         self.count += 1
         step = around.path, tag, *sorted(n for n in names if n)
         path = self.paths.setdefault(step, len(self.paths) + 1)
-        marking = names & BESIDE_NAMES | {tag} & BESIDE
+        marking = {tag} & BESIDE if tag in TEXT else names & BESIDE_NAMES | {tag} & BESIDE
         if top.article:
             marking -= {"header"}  # an article's own header has its title
         article, mark = top.article, top.mark
@@ -122,9 +136,11 @@ class _Blocks(HTMLParser):
             self.marks.append((tag, mark))
             mark = len(self.marks) - 1
         self.open.append(Element(
-            tag, around, path, article, mark, self.count if tag in DIVISIONS else top.division,
-            top.unseen or tag in UNSEEN,
-            tag == "a" and "href" in named or tag not in BLOCKS and top.in_link))
+            tag, around, path, article, mark, top.division,
+            top.inserted or tag in INSERTED, top.unseen or tag in UNSEEN,
+            tag == "a" and "href" in named or tag not in BLOCKS and top.in_link, self.count))
+        if tag in DIVISIONS:
+            self.open[-1].division = self.open[-1]
         self.open_tags[tag] += 1
 
     def leave(self, tag: str) -> None:
@@ -132,6 +148,7 @@ class _Blocks(HTMLParser):
         while self.open_tags[tag]:
             ended = self.open.pop()
             self.open_tags[ended.tag] -= 1
+            ended.last = self.count
             if ended.tag == tag:
                 return
 
@@ -167,20 +184,24 @@ class _Blocks(HTMLParser):
 def _blocks(page: _Blocks) -> list[Block]:
     """The blocks of a page in order, without what stands beside the article; white space in
     a block is one space."""
-    kept, out = page.kept_marks(), []
-    for element, parts in page.found:
-        parts = [(data, e.in_link) for data, e in parts if kept[e.mark]]
-        text = " ".join("".join(data for data, _ in parts).split())
+    kept, out, beside = page.kept_marks(), [], False
+    for element, parts in reversed(page.found):
+        shown = [(data, e.in_link) for data, e in parts if kept[e.mark]]
+        text = " ".join("".join(data for data, _ in shown).split())
         if text:
-            out.append(Block(element, text, len(" ".join("".join(d for d, link in parts if not link).split()))))
-    return out
+            unlinked = " ".join("".join(d for d, link in shown if not link).split())
+            out.append(Block(element, text, len(unlinked), beside))
+            beside = False
+        else:
+            beside = beside or any(not data.isspace() for data, _ in parts)
+    return out[::-1]
 
 
 def _content(found: list[Block]) -> list[bool]:
     """Whether each block is content, by the ratios of its path."""
     sums = defaultdict(lambda: np.zeros(3))
     heading = [_HEADING.fullmatch(b.element.tag) is not None for b in found]
-    for (element, text, unlinked), head in zip(found, heading):
+    for (element, text, unlinked, _), head in zip(found, heading):
         if not head:
             sums[element.path] += unlinked, len(_PUNCTUATION.findall(text)), 1
     if not any(s[0] for s in sums.values()):
@@ -195,25 +216,47 @@ def _content(found: list[Block]) -> list[bool]:
     divisions = {b.element.division for b, o in zip(found, own) if o}
     content = [o or not head and b.element.division in divisions and 2 * b.unlinked > len(b.text)
                for b, o, head in zip(found, own, heading)]
+    content = [c or s for c, s in zip(content, _surrounded(found, content, heading))]
     below = [False] * 7  # for each rank of heading, whether content follows before the next such heading
     for i in range(len(found) - 1, -1, -1):
         if heading[i]:
             rank = int(found[i].element.tag[1])
-            content[i] = below[rank]
+            ends = found[i].element.division in divisions and not found[i].before_beside and not any(content[i + 1:])
+            content[i] = below[rank] or ends
             below[rank:] = [False] * (7 - rank)
         elif content[i]:
             below = [True] * 7
     return content
 
 
+def _surrounded(found: list[Block], content: list[bool], heading: list[bool]) -> list[bool]:
+    """Blocks that get enough from their neighbours, however short or full of links they are.
+
+    The nearest content before and after a block counts if its division holds the block, too,
+    so that their paths differ only at the end.  A heading counts like content before.
+    A quote, table or the like in an article needs it on one side only, other blocks on both.
+    """
+    sides = []
+    for step in (1, -1):
+        near, side = None, [False] * len(found)
+        for i in range(len(found))[::step]:
+            side[i] = near is not None and near.division.holds(found[i].element)
+            if content[i] or heading[i] and step == 1:
+                near = found[i].element
+        sides.append(side)
+    return [not head and (before and after or (before or after) and b.element.inserted and b.element.article > 0)
+            for b, head, before, after in zip(found, heading, *sides)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block.
 
     For each path of tags from the root, the characters outside links and the punctuation
     marks of its blocks are divided by the number of blocks and multiplied.  Paths that reach
-    the threshold are content by themselves; a block gets nothing from its neighbours' length.
-    Short lines, such as list items, count with content in the same division, and headings
-    with the content below them.  If one article or main element has most of the content,
+    the threshold are content by themselves.  Others get it from their neighbours: short lines,
+    such as list items, from content in the same division, and anything, such as a quote or a
+    list of links, from content before and after it in the same element.  Headings count with
+    the content below them, and at the end of the article.  If one article or main element has most of the content,
     only its blocks and its title are returned.
 
     Elements marked as menus, comments and the like are left out first, unless they hold the
@@ -227,7 +270,7 @@ def main_text(html: str | None) -> str:
     found = _blocks(page)
     content = [b for b, c in zip(found, _content(found)) if c]
     sizes = Counter()
-    for element, text, _ in content:
+    for element, text, *_ in content:
         sizes[element.article] += len(text)
     total = sum(sizes.values())
     for path in sorted(page.articles, reverse=True):  # from the inside out

@@ -58,6 +58,39 @@ def test_marked_elements_around_the_article_stay(page):
     assert html_text.main_text(f"<html><body>{page}</body></html>") == LINES
 
 
+@pytest.mark.parametrize("start, insert, end, lines", [
+    ("<div class='lead'>Open again.</div>", "", "", "Open again."),
+    ("", "<div class='pull'>It is done.</div>", "", "It is done."),
+    ("", "<div><table><tr><th>Pier</th><td>2</td></tr></table></div>", "", "Pier\n2"),
+    ("", "", "<div><pre>pier = 2</pre></div>", "pier = 2"),
+    ("", "<ul><li><a href='/p'>Plans</a></li><li><a href='/f'>Fares</a></li></ul>", "", "Plans\nFares"),
+    ("", "", "<h2>To be continued</h2>", "To be continued"),
+    ("", "<p class='notice'>Mind the gap.</p>", "", "Mind the gap."),
+    ("", "<p id='market-share'>Half of all trips.</p>", "", "Half of all trips.")])
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_no_part_of_an_article_is_lost(around, start, insert, end, lines):
+    head, last = STORY.partition("</h1>")[0] + "</h1>", STORY.rindex("<p>")
+    story = head + start + STORY[len(head): last] + insert + STORY[last:] + end
+    text = html_text.main_text(f"<html><body>{MASTHEAD}{TOPICS}<{around}>{story}</{around}>{REPLIES}</body></html>")
+    at = 1 if start else 4 if insert else 5
+    want = LINES.split("\n")
+    assert text.split("\n") == want[:at] + lines.split("\n") + want[at:]
+
+
+def test_short_second_section_stays():
+    page = f"<main><section class='news'>{STORY}</section><section class='more'><h2>Parking</h2><p>Free.</p></section></main>"
+    assert html_text.main_text(f"<body>{MASTHEAD}{page}</body>") == LINES + "\nParking\nFree."
+
+
+def test_heading_of_comments_goes_with_them():
+    page = f"<article>{STORY}<h2>Comments</h2><div id='comments'><p>Good, good.</p></div></article>"
+    assert html_text.main_text(page) == LINES
+
+
+def test_no_pages(spark):
+    assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_deep_page_takes_linear_time():
     started = time.process_time()
     assert html_text.main_text("<div>text, " * 50_000).count("\n") == 49_999
