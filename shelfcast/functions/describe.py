@@ -3,7 +3,7 @@ linearly interpolated quartiles and max, as one aggregation pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DESCRIBE_COLUMNS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -20,14 +20,32 @@ def describe_aggs(x: Column) -> list[Column]:
 def describe_long(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
     """One row per group and measure with the describe columns.
 
-    The measures are first unpivoted with a single ``inline`` of an array of
-    structs (a projection, no extra shuffle), then described by one grouped
-    aggregation keyed by the group and the measure name.
+    Equal values of a group are counted first.  A running count along the sorted values then
+    shows where the quartiles lie, so no buffer has to hold a group: the sort can spill.
     """
     structs = [F.struct(F.lit(name).alias("measure"), c.cast("double").alias("x"))
                for name, c in measures.items()]
-    long = df.select(*keys, F.inline(F.array(*structs)))
-    out = long.groupBy(*keys, "measure").agg(*describe_aggs(F.col("x")))
-    return out.select(*keys, "measure", "count", "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"), "max")
+    groups = [*keys, "measure"]
+    counted = df.select(*keys, F.inline(F.array(*structs))).groupBy(*groups, "x").agg(
+        F.when(F.col("x").isNull(), 0).otherwise(F.count("*")).alias("n"))
+    group = Window.partitionBy(*groups)
+    ranked = (counted.withColumn("upto", F.sum("n").over(group.orderBy("x")))
+              .withColumn("total", F.sum("n").over(group))
+              .withColumn("centre", F.sum(F.col("x") * F.col("n")).over(group) / F.col("total")))
+
+    def at(place: Column) -> Column:  # the value in this place, from 0, of the sorted values
+        return F.min(F.when(F.col("upto") > place, F.col("x")))
+
+    quartiles = []
+    for q in (0.25, 0.5, 0.75):
+        place = (F.col("total") - 1) * q
+        quartiles.append(F.struct(at(F.floor(place)).alias("low"), at(F.ceil(place)).alias("high"),
+                                  F.max(place - F.floor(place)).alias("part")).alias(f"q{int(100 * q)}"))
+    squares = F.sum(F.col("n") * (F.col("x") - F.col("centre")) ** 2)
+    out = ranked.groupBy(*groups).agg(
+        F.sum("n").alias("count"), F.first("centre").alias("mean"), squares.alias("squares"), F.min("x").alias("min"),
+        *quartiles, F.max("x").alias("max"))
+    return out.select(
+        *groups, "count", "mean", F.sqrt(F.try_divide("squares", F.nullif(F.col("count") - 1, F.lit(-1)))).alias("std"),
+        "min", *[(F.col(f"{q}.low") + F.col(f"{q}.part") * (F.col(f"{q}.high") - F.col(f"{q}.low"))).alias(q)
+                 for q in ("q25", "q50", "q75")], "max")

@@ -1,8 +1,9 @@
 """Direct multi-horizon backtest job.
 
-Window features are cut at weekly anchors from one per-series array pass; one
-weighted boosted-tree model per horizon step is fitted on the same cached
-feature table, validation metrics are computed at the anchor ``T-H`` and the
+Window features are cut at weekly anchors from one per-series array pass and joined
+with the series' latest prices and the store's attributes.  One weighted boosted-tree
+model per horizon step, all in one Spark job, is fitted on that one table until the
+validation error stops falling.  Metrics are computed at the anchor ``T-H`` and the
 forecast is scored at ``T``.
 """
 
@@ -11,21 +12,28 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.config import RunConfig
-from shelfcast.functions.columns import MAX_FORECAST
+from shelfcast.functions.columns import MAX_FORECAST, canon_store
+from shelfcast.functions.joins import global_rank
+from shelfcast.operators import boosting
+from shelfcast.operators.boosting import BoostedModels, Boosting
 from shelfcast.operators.panel import SERIES
 from shelfcast.operators.windows import LOOKBACK, BankFrame, sales_bank
+from shelfcast.session import cut_lineage
 
 DIRECT_HISTORY = 180
 MEAN_SIZES = (3, 7, 14, 30, 60)
 
+#: Prices this many days before an anchor describe it.
+PRICE_DAYS = 30
+
+SETTINGS = Boosting(rate=0.05, depth=8, leaves=31, min_weight=20, row_share=0.7, feature_share=0.8, rounds=10_000,
+                    patience=125)
+
 
 def direct_anchors(cfg: RunConfig, n_train: int = 10) -> dict[str, list[dt.date]]:
     h = cfg.horizon
@@ -109,51 +117,60 @@ def anchor_features(bank: BankFrame, prefix: str = "") -> tuple[DataFrame, list[
     return src.mapInPandas(_anchor_kernel(keys, bank.horizon, prefix), schema=schema), names
 
 
-def direct_feature_table(sales: DataFrame, rules: DataFrame, goods: DataFrame, cfg: RunConfig,
-                         promo_types: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+def price_features(prices: DataFrame, anchors: list[dt.date]) -> tuple[DataFrame, list[str]]:
+    """Mean and latest price, and latest discount, of each series in the days before each anchor."""
+    before = F.filter(F.array(*map(F.lit, anchors)), lambda a: (F.col("date") < a)
+                      & (F.col("date") >= F.date_sub(a, PRICE_DAYS)))
+    recent = (prices.where((F.col("price") > 0) & (F.col("date") >= min(anchors) - dt.timedelta(days=PRICE_DAYS)))
+              .select(*SERIES, "date", "price", "discount_degree", F.explode(before).alias("anchor")))
+    return (recent.groupBy(*SERIES, "anchor").agg(
+        F.avg("price").alias("price_mean"), F.max_by("price", "date").alias("price_last"),
+        F.max_by("discount_degree", "date").alias("discount_last")), ["price_mean", "price_last", "discount_last"])
+
+
+def store_features(stores: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Type, city and state of each store as ranks of their names; null without one."""
+    out = stores.groupBy(canon_store("storeid").alias("storeid")).agg(
+        *[F.min(F.upper(F.trim(c))).alias(c) for c in ("type", "city", "state")])
+    for c in ("type", "city", "state"):
+        out = out.join(global_rank(out.select(c).where(f"{c} is not null").distinct(), [c], f"{c}_rank"), c, "left")
+    return out.select("storeid", "type_rank", "city_rank", "state_rank"), ["type_rank", "city_rank", "state_rank"]
+
+
+def direct_feature_table(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods: DataFrame, stores: DataFrame,
+                         cfg: RunConfig, promo_types: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     c = cfg.with_(history_days=DIRECT_HISTORY)
     anchors = direct_anchors(c)
     all_anchors = anchors["score"] + anchors["validation"] + anchors["train"]
     bank = sales_bank(sales, rules, c, all_anchors, promo_types)
     feats, names = anchor_features(bank)
+    priced, price_names = price_features(prices, all_anchors)
+    placed, store_names = store_features(stores)
     role = (F.when(F.col("anchor") == F.lit(anchors["score"][0]), F.lit("score"))
             .when(F.col("anchor") == F.lit(anchors["validation"][0]), F.lit("validation"))
             .otherwise(F.lit("train")))
     w = goods.select("goodsid", F.when(F.col("keepdays") < 3, F.lit(1.25))
                      .otherwise(F.lit(1.0)).alias("weight"))
-    table = feats.join(w, "goodsid", "left").select(
-        *feats.columns, role.alias("role"), F.coalesce("weight", F.lit(1.0)).alias("weight"))
-    return table, names
-
-
-def fit_direct(table: DataFrame, names: list[str], horizon: int, seed: int,
-               rounds: int = 30, depth: int = 6, step: float = 0.1) -> dict[int, object]:
-    """One weighted GBT per horizon step, all on the one cached table."""
-    models = {}
-    train = table.where(F.col("role") == "train")
-    for h in range(horizon):
-        part = train.select("*", F.element_at("labels", h + 1).alias("label")).where(
-            F.col("label").isNotNull())
-        pipe = Pipeline(stages=[
-            VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight",
-                         maxIter=rounds, maxDepth=depth, stepSize=step, subsamplingRate=0.7,
-                         featureSubsetStrategy="0.8", seed=seed)])
-        models[h] = pipe.fit(part)
-    return models
-
-
-def predict_direct(models: dict, table: DataFrame, role: str) -> DataFrame:
-    """Long predictions: one row per series, anchor and horizon step."""
-    rows = table.where(F.col("role") == role)
-    out = None
-    for h, m in models.items():
-        p = m.transform(rows).select(
-            *SERIES, "anchor", F.lit(h).alias("horizon"),
-            F.date_add("anchor", h).alias("date"), "prediction", "weight",
-            F.element_at("labels", h + 1).alias("label"))
-        out = p if out is None else out.unionByName(p)
-    return out
+    table = (feats.join(w, "goodsid", "left").join(priced, [*SERIES, "anchor"], "left").join(placed, "storeid", "left")
+             .select(*feats.columns, *[F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x)
+                                       for x in price_names + store_names],
+                     role.alias("role"), F.coalesce("weight", F.lit(1.0)).alias("weight")))
+    return table, names + price_names + store_names
+
+
+def horizon_rows(table: DataFrame, horizon: int) -> DataFrame:
+    """A row per series, anchor and horizon step, with the step as ``segment`` and its own ``label``."""
+    return table.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("horizon")).select(
+        "*", F.col("anchor").alias("date"), F.col("horizon").cast("string").alias("segment"),
+        F.get("labels", F.col("horizon")).alias("label"))
+
+
+def fit_direct(rows: DataFrame, names: list[str], seed: int, settings: Boosting = SETTINGS) -> BoostedModels:
+    """One weighted model per horizon step, with as many rounds as suit the validation rows best."""
+    curve = boosting.choose_rounds(rows.where("role in ('train', 'validation')"), names, settings, seed,
+                                   held=F.col("role") == "validation")
+    chosen = {r.segment: r.round for r in curve.where("chosen").collect()}
+    return boosting.fit(rows.where("role = 'train'"), names, settings, seed, chosen, name="direct")
 
 
 def direct_metrics(pred: DataFrame, horizon: int) -> DataFrame:
@@ -166,32 +183,25 @@ def direct_metrics(pred: DataFrame, horizon: int) -> DataFrame:
                    .alias("nwrmsle"), F.count(F.lit(1)).alias("n_series"))
 
 
-def direct_forecast(sales: DataFrame, rules: DataFrame, goods: DataFrame, cfg: RunConfig,
-                    promo_types: DataFrame | None = None, rounds: int = 30
-                    ) -> tuple[DataFrame, DataFrame]:
+def direct_forecast(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods: DataFrame, stores: DataFrame,
+                    cfg: RunConfig, promo_types: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Forecast for ``T..T+H-1`` per series and the validation metrics."""
-    table, names = direct_feature_table(sales, rules, goods, cfg, promo_types)
-    table = table.cache()
-    models = fit_direct(table, names, cfg.horizon, cfg.seed, rounds)
-    val = predict_direct(models, table, "validation")
-    metrics = direct_metrics(val, cfg.horizon)
-    score = predict_direct(models, table, "score")
-    series = table.where(F.col("role") == "score").select(*SERIES)
-    grid = series.select(*SERIES, F.explode(F.array(*[F.lit(d) for d in cfg.forecast_dates]))
-                         .alias("date"))
-    pred = grid.join(score.select(*SERIES, "date", "prediction"), [*SERIES, "date"], "left")
-    q = F.least(F.greatest(F.expm1(F.coalesce("prediction", F.lit(0.0))), F.lit(0.0)),
-                F.lit(MAX_FORECAST))
-    return pred.select(*SERIES, "date", q.alias("pred_sale_qty")), metrics
-
-
-def neural_forecast(sales: DataFrame, rules: DataFrame, goods: DataFrame, cfg: RunConfig,
-                    promo_types: DataFrame | None = None, epochs: int = 30) -> DataFrame:
+    table, names = direct_feature_table(sales, prices, rules, goods, stores, cfg, promo_types)
+    rows = horizon_rows(cut_lineage(table), cfg.horizon)
+    scored = cut_lineage(fit_direct(rows, names, cfg.seed).score(rows.where("role != 'train'")).select(
+        *SERIES, "role", F.date_add("anchor", F.col("horizon")).alias("date"), "prediction", "label", "weight"))
+    metrics = direct_metrics(scored.where("role = 'validation'"), cfg.horizon)
+    quantity = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_FORECAST))
+    return scored.where("role = 'score'").select(*SERIES, "date", quantity.alias("pred_sale_qty")), metrics
+
+
+def neural_forecast(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods: DataFrame, stores: DataFrame,
+                    cfg: RunConfig, promo_types: DataFrame | None = None, epochs: int = 30) -> DataFrame:
     """Per-horizon feed-forward networks on standardized anchor features,
     scored at the validation anchor (log space)."""
     from shelfcast.operators.encoding import apply_standardizer, fit_standardizer
     from shelfcast.operators.neural import predict_network, train_network
-    table, names = direct_feature_table(sales, rules, goods, cfg, promo_types)
+    table, names = direct_feature_table(sales, prices, rules, goods, stores, cfg, promo_types)
     table = table.where(F.col("role") != "score").cache()
     stats = fit_standardizer(table.where(F.col("role") == "train"), names)
     z = table.select(*SERIES, "anchor", "role", "weight", "labels",

@@ -550,7 +550,7 @@ def factorization_regression(spark: SparkSession, root: str) -> DataFrame:
 def neural_regression(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.plans.direct import neural_forecast
     r = _inputs(spark, root)
-    return neural_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
+    return neural_forecast(r.sales, r.prices, r.rules, r.goods, r.raw("store_master"), DEFAULT, r.raw("promo_plan"))
 
 
 def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
@@ -558,7 +558,8 @@ def direct_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     partitions of their tables (a rerun replaces them); returns the forecasts."""
     from shelfcast.plans.direct import direct_forecast
     r = _inputs(spark, root)
-    pred, metrics = direct_forecast(r.sales, r.rules, r.goods, DEFAULT, r.raw("promo_plan"))
+    pred, metrics = direct_forecast(r.sales, r.prices, r.rules, r.goods, r.raw("store_master"), DEFAULT,
+                                    r.raw("promo_plan"))
     out = lasting_path(spark, root, "direct-forecast")
     keep_rows(metrics, f"{out}/metrics", ["run_date"], run_date=DEFAULT.run_date)
     return keep_rows(pred, f"{out}/forecast", ["run_date"], run_date=DEFAULT.run_date)
