@@ -12,7 +12,7 @@ from shelfcast.operators.similarity import _make_kernel, knn_join
 def test_search_returns_at_most_k_of_equal_vectors(spark):
     queries = pd.DataFrame({"q": [1, 2], "v": [[0.0, 0.0], [1.0, 0.0]]})
     candidates = pd.DataFrame({"c__c": list(range(50, 0, -1)), "c__v": [[0.0, 0.0]] * 49 + [[1.0, 0.0]]})
-    got = _make_kernel(["q"], ["c"], 3, None)(queries, candidates)
+    got = _make_kernel(["q"], ["c"], 3)(queries, candidates)
     assert got.groupby("q").size().to_dict() == {1: 3, 2: 3}
     assert sorted(got[got.q == 1].n_c) == [2, 3, 4] and sorted(got[got.q == 2].n_c) == [1, 2, 3]
 
