@@ -11,7 +11,7 @@ from shelfcast.session import cut_lineage
 BROADCAST_ROWS = 50_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
     """Left join with a table that has one row per ``key``.
 
     The table is counted first.  A small one is broadcast, so that rows with few different

@@ -162,25 +162,27 @@ def calendar_features(spark: SparkSession, calendar: DataFrame,
         F.coalesce("cal_holiday", F.lit("Ordinary_day")).alias("holiday_bylaw"))
 
 
-def goods_dimension(goods: DataFrame, depts: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Goods of the snapshot at ``T - snapshot_lag`` with department names.
+def goods_by_day(goods: DataFrame, depts: DataFrame) -> DataFrame:
+    """Goods of every snapshot ``date`` with department names.
 
-    One row per goods: among its distinct rows the smallest deptid (null last)
+    One row per date and goods: among its distinct rows the smallest deptid (null last)
     wins.  The department tree is broadcast while it is small.
     """
-    snap = cfg.snapshot_date
-    g = goods.where(F.col("date") == F.lit(snap)).select(
-        "goodsid", "deptid", "keepdays", clean_spname("spname").alias("spname"), "unitname")
-    best = (g.groupBy("goodsid")
+    best = (goods.groupBy("date", "goodsid")
             .agg(F.min(F.struct(F.col("deptid").isNull().alias("nd"), "deptid", "keepdays",
-                                "spname", "unitname")).alias("w"))
-            .select("goodsid", "w.deptid", "w.keepdays", "w.spname", "w.unitname"))
-    d = (depts.where(F.col("date") == F.lit(snap))
-         .groupBy("deptid")
+                                clean_spname("spname").alias("spname"), "unitname")).alias("w"))
+            .select("date", "goodsid", "w.deptid", "w.keepdays", "w.spname", "w.unitname"))
+    d = (depts.groupBy("date", "deptid")
          .agg(F.min(F.struct("name", "name_up1", "name_up2")).alias("d"))
-         .select("deptid", F.col("d.name").alias("dept_name"),
+         .select("date", "deptid", F.col("d.name").alias("dept_name"),
                  F.col("d.name_up1").alias("dept_up1"), F.col("d.name_up2").alias("dept_up2")))
-    return lookup(best, d, "deptid").select(
+    return lookup(best, d, ["date", "deptid"])
+
+
+def goods_dimension(goods: DataFrame, depts: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Goods of the snapshot at ``T - snapshot_lag`` with department names, one row per goods."""
+    of_day = F.col("date") == F.lit(cfg.snapshot_date)
+    return goods_by_day(goods.where(of_day), depts.where(of_day)).select(
         "goodsid", "deptid", "keepdays", "spname", "unitname", "dept_name", "dept_up1",
         "dept_up2")
 

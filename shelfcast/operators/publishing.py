@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import MAX_FORECAST, canon_store, log_target, nan_to_null, restore_target
 from shelfcast.functions.joins import lookup
 from shelfcast.operators.baseline import WEEKS
-from shelfcast.operators.panel import KEY, SERIES
+from shelfcast.operators.panel import KEY, SERIES, goods_by_day
+from shelfcast.operators.weather_record import store_cities
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -98,3 +99,47 @@ def forecast_accuracy(forecasts: DataFrame, sales: DataFrame, goods: DataFrame)
             .agg(F.count("*").alias("n_keys"), F.avg(error).alias("mse"),
                  F.sqrt(F.sum(weight * error) / F.sum(weight)).alias("nwrmsle"),
                  F.avg(F.pow(F.col("actual") - F.col("baseline"), 2)).alias("baseline_mse")))
+
+
+def prices_at_runs(runs: DataFrame, prices: DataFrame, window_days: int = 30) -> DataFrame:
+    """``date_cur, storeid, goodsid, unit_price``: each series' price of the day before each run,
+    else its mean over the days before.  Runs and prices share one pass along each series."""
+    day = F.unix_date("date")
+    asked = runs.select(F.col("date_cur").alias("date"), *SERIES).distinct().select("*", F.lit(True).alias("asked"))
+    series = Window.partitionBy(*SERIES).orderBy(day)
+    price = F.coalesce(F.max("price").over(series.rangeBetween(-1, -1)),
+                       F.avg("price").over(series.rangeBetween(-window_days, -1)))
+    return (prices.where("price > 0").select("date", *SERIES, "price").unionByName(asked, allowMissingColumns=True)
+            .select(F.col("date").alias("date_cur"), *SERIES, "asked", price.alias("unit_price")).where("asked")
+            .drop("asked"))
+
+
+def revenue_outlook(forecasts: DataFrame, sales: DataFrame, prices: DataFrame, goods: DataFrame, depts: DataFrame,
+                    stores: DataFrame) -> DataFrame:
+    """Forecast and actual revenue per run, day, city and department, with totals as ``ALL``.
+
+    Both quantities are valued at the price known at the run; goods sold in grams are priced by
+    the kilogram.  ``n_left_out`` counts forecasts without a price or at the largest possible
+    value.  Days after the last one with sales have no actual revenue.
+    """
+    named = goods_by_day(goods, depts).select(
+        F.date_add("date", 2).alias("date_cur"), "goodsid", "unitname",
+        F.lower(F.trim(F.coalesce("dept_up2", "dept_up1", "dept_name"))).alias("department"))
+    last = F.lit(sales.agg(F.max("date")).first()[0]).cast("date")
+    rows = (forecasts.select("date_cur", *KEY, "pred_sale_volume").join(sales.select(*KEY, "sale_qty"), KEY, "left")
+            .join(prices_at_runs(forecasts, prices), ["date_cur", *SERIES], "left")
+            .join(named, ["date_cur", "goodsid"], "left"))
+    rows = lookup(rows, store_cities(stores), "storeid")
+    valued = F.col("unit_price").isNotNull() & (F.col("pred_sale_volume") < MAX_FORECAST)
+    price = F.when(valued, F.col("unit_price") / F.when(F.col("unitname") == "g", 1000.0).otherwise(1.0))
+    sold = F.greatest(F.coalesce("sale_qty", F.lit(0.0)), F.lit(0.0))
+    groups = ["date_cur", "date", "city", "department"]
+    sums = ["n_rows", "n_left_out", "forecast_revenue", "actual_revenue"]
+    cells = rows.groupBy(*groups).agg(
+        F.count_if(valued).alias("n_rows"), F.count_if(~valued).alias("n_left_out"),
+        F.coalesce(F.sum(price * F.col("pred_sale_volume")), F.lit(0.0)).alias("forecast_revenue"),
+        F.coalesce(F.sum(price * sold), F.lit(0.0)).alias("actual_revenue"))
+    places = F.array(*[F.struct(city.alias("city"), department.alias("department"))
+                       for city in (F.col("city"), F.lit("ALL")) for department in (F.col("department"), F.lit("ALL"))])
+    return (cells.select("date_cur", "date", *sums, F.inline(places)).groupBy(*groups).agg(*[F.sum(c).alias(c) for c in sums])
+            .withColumn("actual_revenue", F.when(F.col("date") <= last, F.col("actual_revenue"))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import RunConfig
-from shelfcast.operators import history, publishing
+from shelfcast.operators import demand, history, publishing, stock, weather_record
 from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
 from shelfcast.session import lasting_path
@@ -682,3 +682,47 @@ def refer_export(spark: SparkSession, root: str) -> DataFrame:
     """The supplied fill weights, kept by date in a lasting table beside the fill values."""
     rows = history.fill_weights(_inputs(spark, root).raw("fill_weight"))
     return keep_rows(rows, lasting_path(spark, root, "fill-weights"), ["date"])
+
+
+# ---- goods, stock, weather and money ------------------------------------------
+
+def revenue_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Published forecasts in money by city and department, beside what the goods then brought in."""
+    r = _inputs(spark, root)
+    return publishing.revenue_outlook(forecast_publish(spark, root), r.sales, r.prices, r.raw("goods_snapshot"),
+                                      r.raw("dept_snapshot"), r.raw("store_master"))
+
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery with what was sold of it, what spoiled and what is left."""
+    r = _inputs(spark, root)
+    return stock.stock_ledger(r.purchases, r.sales, r.raw("goods_snapshot"))
+
+
+def conditions_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The weather record of every store without missing days; filled values are marked."""
+    r = _inputs(spark, root)
+    return weather_record.conditions_fill(r.raw("weather_daily"), r.raw("store_master"))
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly sales of each goods react to its price."""
+    r = _inputs(spark, root)
+    return demand.price_response(r.sales, r.prices)
+
+
+def related_goods(spark: SparkSession, root: str) -> DataFrame:
+    """For each goods, the ten others whose sales rise and fall with it most."""
+    return demand.related_goods(_inputs(spark, root).sales)
+
+
+def season_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Goods grouped by the shape of their year, whatever their volume."""
+    return demand.season_groups(_inputs(spark, root).sales, seed=DEFAULT.seed)
+
+
+def launch_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The first four weeks of each series that is new to its store, forecast from other series."""
+    from shelfcast.plans.launches import launch_forecast as lf
+    r = _inputs(spark, root)
+    return lf(r.prices, r.sales, r.raw("goods_snapshot"))
