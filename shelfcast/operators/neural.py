@@ -1,7 +1,7 @@
 """Data-parallel feed-forward regressor trained with parameter averaging.
 
 Each epoch broadcasts the current weights and Adam's moments; every partition
-runs Adam over its own mini-batches from there and returns its new state with
+reads its rows block by block, runs Adam over their mini-batches and returns its new state with
 its row count and the validation loss of the incoming weights.  The states are
 averaged by rows on the executors, so one small vector reaches the driver.
 This is the parallel SGD of Zinkevich et al. (2010) with Adam as the local
@@ -10,6 +10,8 @@ optimiser.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows that a task holds at once.
+BLOCK_ROWS = 20_000
+
 
 @dataclass
 class NetShape:
@@ -64,8 +69,29 @@ def _grad(shape, theta, x, y, w):
     return np.concatenate([gw1.ravel(), gb1, gw2, [gb2]])
 
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``x, y, w, is_val`` of at most ``BLOCK_ROWS`` rows at a time, however the rows arrive."""
+    held, size = [], 0
+    for pdf in batches:
+        while len(pdf):
+            part, pdf = pdf.iloc[:BLOCK_ROWS - size], pdf.iloc[BLOCK_ROWS - size:]
+            held.append(part)
+            size += len(part)
+            if size == BLOCK_ROWS:
+                yield _arrays(held)
+                held, size = [], 0
+    if held:
+        yield _arrays(held)
+
+
+def _arrays(parts: list[pd.DataFrame]) -> tuple[np.ndarray, ...]:
+    rows = pd.concat(parts)
+    return (np.vstack(rows["x"].to_numpy()), rows["y"].to_numpy(dtype=float), rows["w"].to_numpy(dtype=float),
+            rows["is_val"].to_numpy(dtype=bool))
+
+
 def _local_epoch(shape, state, steps, x, y, w, lr, batch, seed):
-    """One pass over a partition's rows; ``state`` stacks weights and both moments."""
+    """One pass over a block of rows; ``state`` stacks weights and both moments."""
     theta, m, v = state
     b1, b2, eps = 0.9, 0.999, 1e-8
     order = np.random.RandomState(seed).permutation(len(x))
@@ -79,42 +105,42 @@ def _local_epoch(shape, state, steps, x, y, w, lr, batch, seed):
     return np.stack([theta, m, v]), steps
 
 
-def train_network(rows: DataFrame, n_in: int, seed: int, epochs: int = 30, lr: float = 1e-3,
+def train_network(rows: DataFrame, n_in: int, seed: int, epochs: int = 2000, lr: float = 1e-3,
                   batch: int = 256, patience: int = 10, plateau: int = 7,
                   n_hidden: int = 32) -> tuple[NetShape, np.ndarray, list]:
     """``rows``: (x array<double>, y double, w double, is_val boolean).
 
     Early stopping with ``patience`` epochs on the validation loss; the rate is
     cut by 10 after ``plateau`` flat epochs.  Returns the weights with the best
-    loss.  Rows are dealt out and sorted by their values, so the result does not
-    depend on the order or the batches in which they arrive.
+    loss.  Equal rows become one with their summed weight, so that frequent ones, such as series
+    without sales, don't fill one partition.  Rows are dealt out and sorted by their values, so
+    the result does not depend on the order or the batches in which they arrive.
     """
     shape = NetShape(n_in, n_hidden)
     theta = shape.init(seed)
     state, steps = np.stack([theta, np.zeros_like(theta), np.zeros_like(theta)]), 0
     spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, math.ceil(rows.count() / BLOCK_ROWS))
     best, best_loss, since, flat, history = theta, float("inf"), 0, 0, []
-    data = (rows.select("x", "y", "w", "is_val", F.xxhash64("x", "y", "w", "is_val").alias("key"))
+    data = (rows.groupBy("x", "y", "is_val").agg(F.sum("w").alias("w"))
+            .select("x", "y", "w", "is_val", F.xxhash64("x", "y", "is_val").alias("key"))
             .repartition(parts, "key").sortWithinPartitions("key").cache())
     for epoch in range(epochs + 1):  # the last pass only scores what the one before it learnt
         sent = spark.sparkContext.broadcast((state, steps, lr, epoch))
 
         def run(batches):
             start, done, rate, ep = sent.value
-            pdf = pd.concat(list(batches) or [pd.DataFrame({"x": []})])
-            if len(pdf) == 0:
-                return
-            x = np.vstack(pdf["x"].to_numpy())
-            y, w = pdf["y"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float)
-            val = pdf["is_val"].to_numpy(dtype=bool)
-            loss = float((((forward(shape, start[0], x[val]) - y[val]) ** 2) * w[val]).sum())
-            new, after = _local_epoch(shape, start, done, x[~val], y[~val], w[~val], rate, batch, seed + ep)
-            n = int((~val).sum())
-            sums = np.concatenate([(new * n).ravel(), [n, after * n, loss, w[val].sum()]])
+            state, loss, val_weight, n = start, 0.0, 0.0, 0
+            for x, y, w, val in _blocks(batches):
+                loss += float((((forward(shape, start[0], x[val]) - y[val]) ** 2) * w[val]).sum())
+                val_weight += w[val].sum()
+                state, done = _local_epoch(shape, state, done, x[~val], y[~val], w[~val], rate, batch, seed + ep + n)
+                n += int((~val).sum())
+            sums = np.concatenate([(state * n).ravel(), [n, done * n, loss, val_weight]])
             yield pd.DataFrame({"at": np.arange(len(sums)), "value": sums})
         summed = (data.select("x", "y", "w", "is_val").mapInPandas(run, "at int, value double")
                   .groupBy("at").agg(F.sum("value").alias("value")).toPandas().sort_values("at")["value"].to_numpy())
+        sent.unpersist()
         if not len(summed):
             break
         n_total, n_steps, loss, weight = summed[-4:]

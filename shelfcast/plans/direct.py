@@ -196,7 +196,7 @@ def direct_forecast(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods
 
 
 def neural_forecast(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods: DataFrame, stores: DataFrame,
-                    cfg: RunConfig, promo_types: DataFrame | None = None, epochs: int = 30) -> DataFrame:
+                    cfg: RunConfig, promo_types: DataFrame | None = None) -> DataFrame:
     """Per-horizon feed-forward networks on standardized anchor features,
     scored at the validation anchor (log space)."""
     from shelfcast.operators.encoding import apply_standardizer, fit_standardizer
@@ -214,7 +214,7 @@ def neural_forecast(sales: DataFrame, prices: DataFrame, rules: DataFrame, goods
         rows = part.select("x", (F.col("label") - F.lit(mean)).alias("y"),
                            F.col("weight").alias("w"),
                            (F.col("role") == "validation").alias("is_val"))
-        shape, theta, _hist = train_network(rows, len(names), cfg.seed + h, epochs=epochs)
+        shape, theta, _hist = train_network(rows, len(names), cfg.seed + h)
         val = z.where(F.col("role") == "validation")
         p = predict_network(val, shape, theta).select(
             *SERIES, F.date_add("anchor", h).alias("date"), F.lit(h).alias("horizon"),

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from shelfcast.functions.joins import global_rank
+from shelfcast.operators import neural
 from shelfcast.operators.models import light
 from shelfcast.operators.neural import forward, train_network
 from shelfcast.operators.similarity import _make_kernel, knn_join
@@ -31,7 +32,8 @@ def test_global_rank_counts_over_all_ranges(spark):
     assert got == {v: i for i, v in enumerate(sorted(got))} and len(got) == 5000
 
 
-def test_network_learns_and_ignores_arrow_batches(spark):
+def test_network_learns_and_ignores_arrow_batches(spark, monkeypatch):
+    monkeypatch.setattr(neural, "BLOCK_ROWS", 500)  # several partitions, some of more than a block
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 3))
     y = np.abs(x[:, 0]) - 0.5 * x[:, 1]
@@ -50,6 +52,15 @@ def test_network_learns_and_ignores_arrow_batches(spark):
     assert np.allclose(*found)
 
 
+def test_rows_arrive_in_blocks_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(neural, "BLOCK_ROWS", 7)
+    rows = pd.DataFrame({"x": [[float(i)] for i in range(50)], "y": 0.0, "w": 1.0, "is_val": False})
+    for size in (1, 7, 20, 50):
+        blocks = list(neural._blocks(rows.iloc[i:i + size] for i in range(0, 50, size)))
+        assert [len(x) for x, *_ in blocks] == [7] * 7 + [1]
+        assert np.concatenate([x for x, *_ in blocks]).ravel().tolist() == list(range(50))
+
+
 def test_absolute_loss_model_has_all_its_trees(spark):
     trees = light("absolute_loss_trees").boosting
     assert (trees.loss, trees.rounds, trees.rate, trees.depth) == ("absolute", 650, 0.01, 8)
