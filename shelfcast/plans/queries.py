@@ -15,7 +15,7 @@ from shelfcast.config import RunConfig
 from shelfcast.operators import demand, history, publishing, stock, weather_record
 from shelfcast.operators import panel as P
 from shelfcast.plans.inputs import RunInputs
-from shelfcast.session import lasting_path
+from shelfcast.session import cut_lineage, lasting_path
 from shelfcast.sources import ingest as I
 from shelfcast.sources.sinks import keep_rows, publish_forecast, write_clean_table, write_partitioned, write_quarantine
 
@@ -357,15 +357,14 @@ def patch_lost_day(spark: SparkSession, root: str) -> DataFrame:
 def _knn_sides(r: RunInputs):
     """Query and candidate vectors: the seven sales lags of each kept key.
 
-    Both sides come from one lag table, persisted so the panel and its window
+    Both sides come from one lag table, checkpointed so the panel and its window
     pass are computed once.
     """
     from shelfcast.operators.windows import segment_lags_wide
     wide = segment_lags_wide(r.panel, r.cfg, ("sale_qty",))
     n = min(r.cfg.workday_lags, r.cfg.weekend_lags)
-    vec = wide.select(*I.KEY, "segment", "sale_qty", "price",
-                      F.array(*[F.col(f"sale_qty_lag{k}") for k in range(n)]).alias("v")
-                      ).persist()
+    vec = cut_lineage(wide.select(*I.KEY, "segment", "sale_qty", "price",
+                                  F.array(*[F.col(f"sale_qty_lag{k}") for k in range(n)]).alias("v")))
     gaps = _gaps(r).where((F.col("measure") == "sale_qty") & (F.col("period") == "past"))
     queries = vec.join(gaps.select(*I.KEY), I.KEY, "left_semi").select(*I.KEY, "segment", "v")
     cands = vec.where(F.col("sale_qty") > 0)
@@ -464,7 +463,7 @@ def report_format(spark: SparkSession, root: str) -> DataFrame:
 
 def _training_frame(r: RunInputs) -> DataFrame:
     from shelfcast.operators.models import training_frame
-    return training_frame(r.panel, r.goods, r.cfg, r.holidays).cache()
+    return cut_lineage(training_frame(r.panel, r.goods, r.cfg, r.holidays))
 
 
 def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -512,10 +511,21 @@ def model_blend(spark: SparkSession, root: str) -> DataFrame:
     parts = {}
     for name in M.BLEND_WEIGHTS:
         fitted = M.fit_per_segment(frame, M.light(name), DEFAULT.seed)
-        parts[name] = M.validation_predictions(fitted, frame).cache()
+        parts[name] = cut_lineage(M.validation_predictions(fitted, frame))
     return M.blend(parts, M.BLEND_WEIGHTS)
 
 
+def model_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's error on the validation days of each segment; the best one's model is kept
+    under the run's name and day."""
+    from shelfcast.plans import model_choice as C
+    frame = _training_frame(_inputs(spark, root))
+    fitted = C.fit_all(frame, DEFAULT.seed)
+    ranked = cut_lineage(C.rank_models(C.all_predictions(frame, fitted)))
+    C.save_choice(ranked, fitted, frame, lasting_path(spark, root, "models"), "model_choice", DEFAULT.run_date)
+    return ranked
+
+
 def select_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees with cross-validated rounds; each segment's error curve is kept by run date."""
     from shelfcast.operators import models as M
