@@ -26,7 +26,7 @@ REJECTION_MARGIN = 1.5
 #: What a text without a letter is in.
 UNDETERMINED = "und"
 
-#: Characters of a text that are scored at once.
+#: Characters of a text that are counted or scored at once.
 BLOCK = 1 << 17
 
 _SPACE = ord(" ")
@@ -136,13 +136,15 @@ class LanguageModels:
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``lang, gram, n`` of each text, in blocks, so that a very long text takes little memory."""
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             codes = letters(text)
             n = len(codes) - ORDER + 1
-            if n > 0:
-                rows = np.stack([codes[i: i + n] for i in range(ORDER)], axis=1)
-                _, first, times = np.unique(_hash(rows.T, n), return_index=True, return_counts=True)
+            for start in range(0, n, BLOCK):
+                size = min(BLOCK, n - start)
+                rows = np.stack([codes[start + i: start + i + size] for i in range(ORDER)], axis=1)
+                _, first, times = np.unique(_hash(rows.T, size), return_index=True, return_counts=True)
                 grams = np.ascontiguousarray(rows[first]).view(f"<U{ORDER}").ravel()
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(object), "n": times})
 

@@ -70,23 +70,37 @@ def text_counts(docs: DataFrame) -> DataFrame:
             .withColumn("n_words", F.col("n_words").cast("long")))
 
 
+def _prior_weight(mean: float, variance: float, chance: float) -> float:
+    """The weight, in documents, of the beta prior under which hosts' rates vary like this.
+
+    ``chance`` is the mean of one over a host's documents.  Of the greatest possible variance,
+    ``mean * (1 - mean)``, chance alone makes up that share; true differences make up
+    ``1 / (weight + 1)`` of the rest.
+    """
+    most = mean * (1 - mean)
+    true_share = (variance / most - chance) / (1 - chance) if most > 0 and chance < 1 else 0.0
+    return min(max(1 / true_share - 1, PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1]) if true_share > 0 else PRIOR_WEIGHT[1]
+
+
 def host_verdicts(counts: DataFrame) -> DataFrame:
     """``source, host_kept`` for each host, from counted documents; a null host is one of its own.
 
-    Each rule's failure rate per host is shrunk towards all hosts' mean with a beta prior
-    whose weight follows from how much the hosts differ, so that a host with few documents
-    needs more evidence.  Only the prior's two numbers per rule pass the driver.
+    Each rule's failure rate per host is shrunk towards all hosts' mean with a beta prior, so that
+    a host with few documents needs more evidence.  The prior's weight follows from how much
+    the hosts differ beyond the chance variation of their few documents.  Only its two
+    numbers per rule pass the driver.
     """
     hosts = cut_lineage(counts.groupBy("source").agg(
         F.count("*").alias("docs"),
         *[F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]))
     moments = hosts.agg(
+        F.avg(1 / F.col("docs")).alias("chance"),
         *[F.avg(F.col(name) / F.col("docs")).alias(f"{name}_mean") for name in RULES],
         *[F.var_pop(F.col(name) / F.col("docs")).alias(f"{name}_var") for name in RULES]).first()
     kept = F.lit(True)
     for name in RULES:
-        mean, var = moments[f"{name}_mean"] or 0.0, moments[f"{name}_var"] or 0.0
-        weight = min(max(mean * (1 - mean) / var - 1 if var else PRIOR_WEIGHT[1], PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1])
+        mean = moments[f"{name}_mean"] or 0.0
+        weight = _prior_weight(mean, moments[f"{name}_var"] or 0.0, moments["chance"] or 1.0)
         kept &= (F.col(name) + weight * mean) / (F.col("docs") + weight) <= HOST_LIMIT
     return hosts.select("source", kept.alias("host_kept"))
 

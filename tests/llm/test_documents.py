@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -132,6 +134,24 @@ def test_quality_counts(docs, rows):
         assert r.kept == (not r.base_failed and r.host_kept)
 
 
+def test_prior_leaves_out_chance():
+    """Made-up hosts whose true rates come from a known beta distribution."""
+    rng = np.random.default_rng(2)
+    for weight, docs in ((4.0, 3), (4.0, 200), (60.0, 10)):
+        rates = rng.binomial(docs, rng.beta(0.3 * weight, 0.7 * weight, 200_000)) / docs
+        assert quality_rules._prior_weight(rates.mean(), rates.var(), 1 / docs) == pytest.approx(weight, rel=0.15)
+    assert quality_rules._prior_weight(0.3, 0.21, 1.0) == quality_rules.PRIOR_WEIGHT[1]
+
+
+def test_long_texts_are_counted_in_blocks(monkeypatch):
+    batch = pd.DataFrame({"lang": ["a", "b"], "text": ["some words and some more words " * 9, "x"]})
+    whole = pd.concat(language_id._count_grams(iter([batch])))
+    monkeypatch.setattr(language_id, "BLOCK", 10)
+    parts = pd.concat(language_id._count_grams(iter([batch])))
+    assert len(parts) > len(whole)
+    assert parts.groupby("gram")["n"].sum().to_dict() == whole.set_index("gram")["n"].to_dict()
+
+
 def test_bad_hosts_are_rejected_on_evidence(spark):
     """Hosts of 40 documents: one fails throughout, the others rarely; one host has one document."""
     good, bad = " ".join(f"w{i}" for i in range(30)), "too short"
