@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from shelfcast.llm import (exact_dedup, language_id, lattice_lm, licenses, mixing, quality_rules,
                            sentencepiece_codec, simhash)
-from shelfcast.llm.components import components
+from shelfcast.llm.components import _towards_smallest, components
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count long, rate double"
@@ -118,6 +118,13 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(1, 201)} | {501: 500}
 
 
+def test_grouping_sends_no_links_through_the_driver(spark, odd):
+    links = spark.createDataFrame([(i + 1, i) for i in range(50)], "node long, root long")
+    for found in (_towards_smallest(links), simhash.near_duplicates(odd)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_repeated_and_null_ids(odd):
     assert simhash.near_duplicates(odd).count() == 7
     assert {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(odd).collect()} == {
