@@ -120,7 +120,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_grouping_sends_no_links_through_the_driver(spark, odd):
     links = spark.createDataFrame([(i + 1, i) for i in range(50)], "node long, root long")
-    for found in (_towards_smallest(links), simhash.near_duplicates(odd)):
+    for found in (_towards_smallest(links), simhash.near_duplicates(odd), simhash.drop_near_duplicates(odd)):
         found.collect()
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
