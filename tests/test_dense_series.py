@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfcast.config import RunConfig
+from shelfcast.operators.gaps import classify_gaps
 from shelfcast.operators.panel import dense_series
 
 CFG = RunConfig(run_date=dt.date(2024, 3, 11), history_days=7)
@@ -36,3 +37,9 @@ def test_every_day_of_every_series(sales):
     want = {(s, n): (0.0, False) for s in ("A", None) for n in range(4, 11)}
     assert got == want | {("A", 4): (2.0, True), ("A", 7): (0.0, True), ("A", 8): (3.0, True), (None, 6): (5.0, True)}
     assert dense_series(sales, CFG).count() == 14
+
+
+def test_gaps_are_classified_row_by_row(sales):
+    got = {(r.storeid, r.date.day): (r.run_length, r.gap_class) for r in in_spark_alone(classify_gaps(dense_series(sales, CFG)))}
+    assert got == {("A", n): (3, "Outburst_3") for n in (5, 6, 7)} | {(None, n): (2, "Outburst_2") for n in (4, 5)} | {
+        ("A", n): (2, "Outburst_2") for n in (9, 10)} | {(None, n): (4, "Outburst_long") for n in (7, 8, 9, 10)}
