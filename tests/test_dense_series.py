@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfcast.config import RunConfig
-from shelfcast.operators.gaps import classify_gaps
+from shelfcast.operators.gaps import classify_gaps, gap_summary
 from shelfcast.operators.panel import dense_series
 
 CFG = RunConfig(run_date=dt.date(2024, 3, 11), history_days=7)
@@ -43,3 +43,8 @@ def test_gaps_are_classified_row_by_row(sales):
     got = {(r.storeid, r.date.day): (r.run_length, r.gap_class) for r in in_spark_alone(classify_gaps(dense_series(sales, CFG)))}
     assert got == {("A", n): (3, "Outburst_3") for n in (5, 6, 7)} | {(None, n): (2, "Outburst_2") for n in (4, 5)} | {
         ("A", n): (2, "Outburst_2") for n in (9, 10)} | {(None, n): (4, "Outburst_long") for n in (7, 8, 9, 10)}
+
+
+def test_gap_summary_counts_row_by_row(sales):
+    got = {r.storeid: tuple(r)[2:] for r in in_spark_alone(gap_summary(dense_series(sales, CFG)))}
+    assert got == {"A": (7, 4, 5, 3), None: (7, 6, 6, 4)}
