@@ -1,12 +1,14 @@
 """Dense daily series and what is computed from them, in Spark alone."""
 
 import datetime as dt
+import math
 
 import pytest
 
 from shelfcast.config import RunConfig
 from shelfcast.operators.gaps import classify_gaps, gap_summary
 from shelfcast.operators.panel import dense_series
+from shelfcast.operators.similarity import weekday_profiles
 
 CFG = RunConfig(run_date=dt.date(2024, 3, 11), history_days=7)
 COLUMNS = "date date, storeid string, goodsid long, sale_qty double"
@@ -48,3 +50,9 @@ def test_gaps_are_classified_row_by_row(sales):
 def test_gap_summary_counts_row_by_row(sales):
     got = {r.storeid: tuple(r)[2:] for r in in_spark_alone(gap_summary(dense_series(sales, CFG)))}
     assert got == {"A": (7, 4, 5, 3), None: (7, 6, 6, 4)}
+
+
+def test_weekday_profiles_are_plain_means(sales):
+    got = {r.storeid: r.v for r in in_spark_alone(weekday_profiles(sales, CFG))}
+    assert got["A"] == pytest.approx([math.log(3), 0, 0, 0, math.log(4), 0, 0])
+    assert got[None] == pytest.approx([0, 0, math.log(6), 0, 0, 0, 0])
