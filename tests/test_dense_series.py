@@ -8,7 +8,7 @@ import pytest
 from shelfcast.config import RunConfig
 from shelfcast.operators.gaps import classify_gaps, gap_summary
 from shelfcast.operators.panel import dense_series
-from shelfcast.operators.similarity import weekday_profiles
+from shelfcast.operators.similarity import normalize_pca, weekday_profiles
 
 CFG = RunConfig(run_date=dt.date(2024, 3, 11), history_days=7)
 COLUMNS = "date date, storeid string, goodsid long, sale_qty double"
@@ -56,3 +56,8 @@ def test_weekday_profiles_are_plain_means(sales):
     got = {r.storeid: r.v for r in in_spark_alone(weekday_profiles(sales, CFG))}
     assert got["A"] == pytest.approx([math.log(3), 0, 0, 0, math.log(4), 0, 0])
     assert got[None] == pytest.approx([0, 0, math.log(6), 0, 0, 0, 0])
+
+
+def test_profiles_are_projected_in_spark_alone(sales):
+    got = {r.storeid: r.normalized for r in in_spark_alone(normalize_pca(weekday_profiles(sales, CFG), 2))}
+    assert got[None] == pytest.approx([0, 0, 1, 0, 0, 0, 0])
