@@ -135,10 +135,10 @@ def impute_future_price(grid: DataFrame, panel: DataFrame) -> DataFrame:
 def refresh_lags(imputed: DataFrame, panel: DataFrame, cfg: RunConfig) -> DataFrame:
     """Segment lags rebuilt from the imputed panel; the label stays observed."""
     from shelfcast.operators.windows import segment_lags
-    lags = segment_lags(imputed.drop("imputed"), cfg)
-    lab = panel.select(*KEY, F.col("sale_qty").alias("label"))
-    return lags.join(lab, KEY, "left").select(
-        *lags.columns, F.coalesce("label", F.lit(0.0)).alias("label"))
+    observed = panel.select(*KEY, F.col("sale_qty").alias("label"))
+    # Labels are joined to the keys, before each of them becomes a row per lag.
+    rows = imputed.drop("imputed").join(observed, KEY, "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    return segment_lags(rows, cfg, carried=("label",))
 
 
 def patch_lost_day(prices: DataFrame, mapping: list[tuple]) -> DataFrame:

@@ -9,6 +9,11 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_labels_are_joined_before_keys_become_a_row_per_lag(spark, root):
+    plan = _plan(Q.refresh_lags(spark, root))
+    assert plan.index("Generate inline") < plan.index("Join ")
+
+
 def test_decision_matrix_stores_only_rows_that_are_searched(spark, root, monkeypatch):
     kept, store = [], gapfill.stored
 
