@@ -14,6 +14,10 @@ def test_labels_are_joined_before_keys_become_a_row_per_lag(spark, root):
     assert plan.index("Generate inline") < plan.index("Join ")
 
 
+def test_feature_table_takes_purchases_from_the_lagged_panel(spark, root):
+    assert _plan(Q.feature_table(spark, root)).count("avg(cost") == 1
+
+
 def test_decision_matrix_stores_only_rows_that_are_searched(spark, root, monkeypatch):
     kept, store = [], gapfill.stored
 
