@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.operators.panel import KEY, SERIES
 
@@ -36,6 +40,32 @@ def sell_oldest_first(received: list[float], asked: list[float], days: list[int]
     return sold
 
 
+def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The deliveries among rows sorted by series and day, with what was sold of them.
+
+    Only a batch and the series that goes on in the next one are held.
+    """
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        before = rows[SERIES].shift()
+        starts = np.flatnonzero((rows[SERIES] != before).any(axis=1))
+        if len(starts):
+            held = rows.iloc[starts[-1]:]
+            yield _deliveries(rows.iloc[:starts[-1]], starts)
+    if held is not None:
+        yield _deliveries(held, np.array([0, len(held)]))
+
+
+def _deliveries(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Deliveries of whole series, which begin at ``starts``; the last of these is the end."""
+    received, asked, days, life = (rows[c].tolist() for c in ("received", "asked", "day", "life"))
+    sold = [x for a, b in pairwise(starts.tolist())
+            for x in sell_oldest_first(received[a:b], asked[a:b], days[a:b], life[a])]
+    rows = rows.assign(sold=np.array(sold, float))
+    return rows.loc[rows["received"] > 0, [*SERIES, "day", "received", "life", "sold"]]
+
+
 def stock_ledger(purchases: DataFrame, sales: DataFrame, goods: DataFrame) -> DataFrame:
     """``KEY, received, sold, spoiled, on_hand`` of each delivery.
 
@@ -47,27 +77,17 @@ def stock_ledger(purchases: DataFrame, sales: DataFrame, goods: DataFrame) -> Da
     last = F.lit(sales.agg(F.max("date")).first()[0]).cast("date")
     lots = purchases.where("purchase_qty > 0").select(*KEY, F.col("purchase_qty").alias("received"), F.lit(0.0).alias("asked"))
     sold = (sales.where("sale_qty > 0").select(*KEY, F.lit(0.0).alias("received"), F.col("sale_qty").alias("asked")))
-    # A series has at most one delivery and one sale a day, so its list is bounded by the calendar.
     # A day's delivery asks for nothing and so comes before the day's sale.
-    days = lots.unionByName(sold).groupBy(*SERIES).agg(
-        F.array_sort(F.collect_list(F.struct("date", "asked", "received"))).alias("day")).where(
-        F.exists("day.received", lambda x: x > 0))
-
-    @F.pandas_udf("array<double>")
-    def taken(received: pd.Series, asked: pd.Series, day: pd.Series, keeps: pd.Series) -> pd.Series:
-        return pd.Series([sell_oldest_first(r.tolist(), a.tolist(), d.tolist(), float("inf") if pd.isna(k) else k)
-                          for r, a, d, k in zip(received, asked, day, keeps)])
-
-    numbers = F.transform("day.date", lambda d: F.unix_date(d))
-    rows = (days.join(shelf_lives(goods), "goodsid", "left")
-            .withColumn("life", F.when(F.col("keepdays").isNotNull(), F.greatest("keepdays", F.lit(1))))
-            .withColumn("sold", taken("day.received", "day.asked", numbers, "life"))
-            .select(*SERIES, F.inline(F.arrays_zip(
-                F.col("day.date").alias("date"), F.col("day.received").alias("received"), "sold",
-                F.array_repeat("life", F.size("day")).alias("life"))))
-            .where("received > 0"))
+    days = (lots.unionByName(sold).join(shelf_lives(goods), "goodsid", "left")
+            .select(*SERIES, F.unix_date("date").alias("day"), "asked", "received", F.when(
+                F.col("keepdays").isNotNull(), F.greatest("keepdays", F.lit(1)).cast("double")).otherwise(float("inf")).alias("life"))
+            .repartition(*SERIES).sortWithinPartitions(*SERIES, "day", "asked", "received"))
+    rows = days.mapInPandas(_follow, T.StructType([
+        *[days.schema[c] for c in (*SERIES, "day", "received", "life")], T.StructField("sold", T.DoubleType())]))
+    rows = rows.withColumn("date", F.date_from_unix_date("day"))
     left = F.round(F.col("received") - F.col("sold"), 3)
-    spoiled = F.date_add("date", F.col("life") - 1) <= last  # null, and so not spoiled, without a shelf life
+    keeps = F.when(F.col("life") < float("inf"), F.col("life").cast("int"))
+    spoiled = F.date_add("date", keeps - 1) <= last  # null, and so not spoiled, without a shelf life
     return rows.select(*SERIES, "date", F.round("received", 3).alias("received"), F.round("sold", 3).alias("sold"),
                        F.when(spoiled, left).otherwise(0.0).alias("spoiled"),
                        F.when(spoiled, 0.0).otherwise(left).alias("on_hand"))

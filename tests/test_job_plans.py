@@ -18,6 +18,10 @@ def test_feature_table_takes_purchases_from_the_lagged_panel(spark, root):
     assert _plan(Q.feature_table(spark, root)).count("avg(cost") == 1
 
 
+def test_stock_ledger_holds_no_lists_of_whole_series(spark, root):
+    assert "collect_list" not in _plan(Q.stock_ledger(spark, root))
+
+
 def test_decision_matrix_stores_only_rows_that_are_searched(spark, root, monkeypatch):
     kept, store = [], gapfill.stored
 
